@@ -11,6 +11,7 @@ from lodestar.functions.text import line_tokens
 from lodestar.functions.time import day_of, hour_start
 from lodestar.operators.text import (grep, grep_any, number_sorted, sort_lines, sorted_with_positions,
                                      tokenize, word_count)
+from lodestar.operators.sketches import heavy_hitters
 from lodestar.operators.topk import top_k
 from lodestar.plans.sql import duck_hour, duck_tokens
 from lodestar.session import new_work_dir
@@ -236,3 +237,34 @@ GREP_WORD_COUNT_SQL = (f"SELECT word, count(*)::BIGINT AS n FROM (SELECT unnest(
 def word_counts_by_day(df: DataFrame) -> DataFrame:
     """(day, word, n) over UTC days of ``ingested_at``, whole-row copies included."""
     return word_count(df.withColumn("day", day_of("ingested_at")), by=["day"])
+
+
+# ---- approximate summaries -----------------------------------------------------------
+
+# Heavy words: report above 0.1% of all tokens, never below 0.05%, estimates within 0.025%.
+HEAVY_SUPPORT = 0.001
+HEAVY_ERROR = 0.00025
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: exact non-null line count and a HyperLogLog++ estimate of distinct words (1% rsd)."""
+    c = corpus(spark, tables_dir).filter(F.col("line").isNotNull())
+    lines = c.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
+    words = tokenize(c, keep=["path"]).groupBy("path").agg(
+        F.approx_count_distinct("word", 0.01).alias("approx_words"))
+    return lines.join(words, "path", "left").select(
+        "path", "n_lines", F.coalesce("approx_words", F.lit(0)).cast("bigint").alias("approx_words"))
+
+
+def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words with approximate counts from mergeable Misra-Gries summaries."""
+    toks = tokenize(corpus(spark, tables_dir))
+    return heavy_hitters(toks, HEAVY_SUPPORT, HEAVY_ERROR).select("word", F.col("n_est").cast("bigint"))
+
+
+def approx_line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: exact line count and approximate median and 95th percentile of line length."""
+    c = corpus(spark, tables_dir).filter(F.col("line").isNotNull())
+    q = F.percentile_approx(F.length("line"), [0.5, 0.95], 1000)
+    return c.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"), q.alias("q")).select(
+        "path", "n_lines", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p95"))
