@@ -84,7 +84,8 @@ def run_classify(spark: SparkSession, input_path: str, model_path: str, output_p
     return out
 
 
-def _saved_model(spark: SparkSession, tables_dir: str) -> str:
+def train_and_save(spark: SparkSession, tables_dir: str) -> str:
+    """Train on all labelled lines and save the model in a new folder; returns its path."""
     path = new_work_dir(spark, "nb-model")
     run_train(spark, table_path(tables_dir, "labeled_lines"), path)
     return path
@@ -92,7 +93,7 @@ def _saved_model(spark: SparkSession, tables_dir: str) -> str:
 
 def nb_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every corpus row with the class the saved model predicts for its line."""
-    model_path = _saved_model(spark, tables_dir)
+    model_path = train_and_save(spark, tables_dir)
     out = run_classify(spark, table_path(tables_dir, "corpus_lines"), model_path, new_work_dir(spark, "classified"))
     return out.select("line_id", "line", "prediction")
 

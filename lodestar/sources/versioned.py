@@ -54,3 +54,11 @@ def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame],
         df.write.mode("overwrite").parquet(f"{target}/{name}")
     fs.write_text_file(spark, f"{target}/{COMMIT_MARKER}", note)
     return version
+
+
+def read_before(spark: SparkSession, root: str, part: str, version: int) -> DataFrame | None:
+    """The named part of the latest committed version below ``version``, or None."""
+    older = [v for v in committed_versions(spark, root) if v < version]
+    if not older:
+        return None
+    return spark.read.parquet(f"{version_dir(root, older[-1])}/{part}")
