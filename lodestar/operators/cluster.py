@@ -18,22 +18,40 @@ from lodestar.session import cut_lineage
 Centers = list[list[float]]
 
 
-def squared_distance(features: Column, center: Sequence[float]) -> Column:
+def _double(x: float) -> str:
+    """A SQL double literal that parses back to exactly ``x``."""
+    return f"CAST({float(x)!r} AS DOUBLE)" if x != x or x in (float("inf"), float("-inf")) else f"{float(x)!r}D"
+
+
+def _distance_sql(features: str, center: Sequence[float]) -> str:
+    # Unrolled so whole-stage code generation compiles it; summed left to right from dimension 0.
+    return " + ".join(f"(({features}[{d}] - {_double(c)}) * ({features}[{d}] - {_double(c)}))"
+                      for d, c in enumerate(center))
+
+
+def _nearest_sql(features: str, centers: Centers) -> str:
+    parts = ", ".join(f"named_struct('dist_sq', {_distance_sql(features, c)}, 'cluster', {i})"
+                      for i, c in enumerate(centers))
+    return f"array_min(array({parts}))"
+
+
+def squared_distance(features: str, center: Sequence[float]) -> Column:
     """Sum over dimensions, in order, of (x_d - c_d)^2."""
-    c = F.array(*[F.lit(float(x)) for x in center])
-    return F.aggregate(F.zip_with(features, c, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, b: a + b)
+    return F.expr(_distance_sql(f"`{features}`", center))
 
 
-def nearest(features: Column, centers: Centers) -> Column:
-    """struct(dist_sq, cluster) of the nearest centre; ties go to the lowest cluster number."""
-    return F.array_min(F.array(*[
-        F.struct(squared_distance(features, c).alias("dist_sq"), F.lit(i).alias("cluster"))
-        for i, c in enumerate(centers)]))
+def nearest(features: str, centers: Centers) -> Column:
+    """struct(dist_sq, cluster) of the nearest centre; ties go to the lowest cluster number.
+
+    Built as one SQL expression (a single parse) rather than thousands of
+    column objects, which matters when many clusterings are assigned at once.
+    """
+    return F.expr(_nearest_sql(f"`{features}`", centers))
 
 
 def assign(points: DataFrame, centers: Centers, features: str = "features") -> DataFrame:
     """``points`` plus ``cluster`` and ``dist_sq`` to the nearest centre."""
-    n = nearest(F.col(features), centers)
+    n = nearest(features, centers)
     return points.withColumn("_n", n).withColumn("cluster", F.col("_n.cluster").cast("int")) \
         .withColumn("dist_sq", F.col("_n.dist_sq")).drop("_n")
 
@@ -67,24 +85,61 @@ def lloyd_many(points: DataFrame, inits: dict[int, Centers], rounds: int,
     dims = len(next(iter(centers.values()))[0])
     pts = cut_lineage(points.select(features))
     for _ in range(rounds):
-        rows = _means(_assign_many(pts, centers, features), dims, ["k", "cluster"], features).collect()
-        for r in rows:
-            centers[r["k"]][r["cluster"]] = [r[f"m{d}"] for d in range(dims)]
+        sums = (cluster_partials(pts, centers, features).groupBy("k", "cluster")
+                .agg(F.sum("n").alias("n"), *[F.sum(f"s{d}").alias(f"s{d}") for d in range(dims)]).collect())
+        for r in sums:
+            centers[r["k"]][r["cluster"]] = [r[f"s{d}"] / r["n"] for d in range(dims)]
     return centers
 
 
-def _assign_many(points: DataFrame, centers: dict[int, Centers], features: str = "features") -> DataFrame:
-    tagged = F.array(*[F.struct(F.lit(k).alias("k"), nearest(F.col(features), c).alias("nn"))
-                       for k, c in sorted(centers.items())])
-    return points.select(features, F.explode(tagged).alias("t")).select(
-        features, F.col("t.k").alias("k"), F.col("t.nn.cluster").alias("cluster"),
-        F.col("t.nn.dist_sq").alias("dist_sq"))
+def cluster_partials(points: DataFrame, centers: dict[int, Centers], features: str = "features") -> DataFrame:
+    """(k, cluster, n, dist, s0..s{d-1}): per task, for every clustering ``k``, the points nearest
+    to each centre, their summed squared distance and coordinate sums.
+
+    Distances to all centres are computed with NumPy on each Arrow batch, summing
+    dimensions in order like the SQL form; ties go to the lowest cluster.  Only
+    these partial sums leave the task.
+    """
+    import numpy as np
+    import pandas as pd
+
+    ks = sorted(centers)
+    mats = {k: np.asarray(centers[k], dtype="float64") for k in ks}
+    dims = mats[ks[0]].shape[1]
+    cols = ["k", "cluster", "n", "dist"] + [f"s{d}" for d in range(dims)]
+    schema = "k int, cluster int, n long, dist double, " + ", ".join(f"s{d} double" for d in range(dims))
+
+    def partials(batches):
+        acc = {}
+        for b in batches:
+            if len(b) == 0:
+                continue
+            x = np.stack(b[features].to_numpy()).astype("float64")
+            for k in ks:
+                c = mats[k]
+                dist = (x[:, None, 0] - c[None, :, 0]) * (x[:, None, 0] - c[None, :, 0])
+                for d in range(1, dims):
+                    diff = x[:, None, d] - c[None, :, d]
+                    dist = dist + diff * diff
+                j = np.argmin(dist, axis=1)
+                best = dist[np.arange(len(x)), j]
+                for cl in np.unique(j):
+                    m = j == cl
+                    row = acc.setdefault((k, int(cl)), [0, 0.0, np.zeros(dims)])
+                    row[0] += int(m.sum())
+                    row[1] += float(best[m].sum())
+                    row[2] += x[m].sum(axis=0)
+        rows = [[k, cl, v[0], v[1], *v[2].tolist()] for (k, cl), v in acc.items()]
+        yield pd.DataFrame(rows, columns=cols)
+
+    return points.select(features).mapInPandas(partials, schema)
 
 
 def cost_many(points: DataFrame, centers: dict[int, Centers], features: str = "features") -> DataFrame:
     """(k, wssse, n_used): cost of each clustering against its centres and clusters holding points."""
-    a = _assign_many(points, centers, features)
-    return a.groupBy("k").agg(F.sum("dist_sq").alias("wssse"), F.count_distinct("cluster").alias("n_used"))
+    p = cluster_partials(points, centers, features)
+    per = p.groupBy("k", "cluster").agg(F.sum("dist").alias("dist"))
+    return per.groupBy("k").agg(F.sum("dist").alias("wssse"), F.count(F.lit(1)).alias("n_used"))
 
 
 def first_points(points: DataFrame, k: int, order: str = "line_id", features: str = "features") -> Centers:
