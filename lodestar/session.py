@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +65,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint and return the short-lineage copy."""
+    """Materialise ``df`` with a reliable checkpoint and return the short-lineage copy.
+
+    The rows are cached (memory, spilling to disk) while the checkpoint is
+    written, so the plan runs once instead of once for the action and again
+    for the checkpoint files.
+    """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist(blocking=False)
 
 
 def count_at_most(df: DataFrame, bound: int) -> int:
