@@ -94,47 +94,58 @@ def link_rank_until_stable(adjacency: DataFrame, tolerance: float = 1e-6, max_ro
     return ranks, max_rounds, False
 
 
-def normalized_pagerank(links: DataFrame, src: str = "src", dst: str = "dst", check_every: int = 10,
-                        relative_change: float = 1e-11, max_rounds: int = 3000,
-                        partitions: int | None = None) -> DataFrame:
+def normalized_pagerank(links: DataFrame, src: str = "src", dst: str = "dst", check_every: int = 12,
+                        relative_change: float = 1e-10, max_rounds: int = 3000,
+                        partitions: int | None = None, cut_every: int = 3) -> DataFrame:
     """Textbook PageRank (teleport 0.15, dangling rank spread evenly), ranks summing to 1.
 
     With dangling pages spread uniformly, the ranks are the normalised solution
     of ``x = 0.15/n + 0.85 * sum(x(u)/deg(u))`` where dangling pages simply leak
     (Langville and Meyer, "Deeper inside PageRank").  That system needs no
     global sum per round, so rounds are plain joins and aggregations; the sum
-    is taken once at the end.  Convergence is geometric (factor 0.85); the loop
-    stops when no page's value changes by more than ``relative_change`` relative.
+    is taken once at the end.  Pages nobody links to keep ``0.15/n`` for ever,
+    so their contributions are summed once and rounds only carry pages with
+    in-links: one co-partitioned join and one aggregation per round.
+    Convergence is geometric (factor 0.85); the loop stops when no page's value
+    changes by more than ``relative_change`` relative in a round.
     """
-    adj = _prepare(link_adjacency(links, src, dst), partitions)
+    adj = link_adjacency(links, src, dst)
     pages = cut_lineage(adj.select(F.col("src").alias("page"))
                         .union(adj.select(F.col("dst").alias("page"))).distinct())
     n = pages.count()
     if n == 0:
         return pages.withColumn("rank", F.lit(None).cast("double"))
-    base = F.lit(TELEPORT / n)
+    base = TELEPORT / n
+    linked = adj.select(F.col("dst").alias("page")).distinct()
+    fixed_src = adj.join(linked, adj["src"] == linked["page"], "left_anti")
+    fixed = cut_lineage(fixed_src.groupBy(F.col("dst").alias("page"))
+                        .agg(F.sum(F.lit(base) / F.col("out_degree")).alias("c")))
+    moving = _prepare(adj.join(linked, adj["src"] == linked["page"], "left_semi"), partitions)
 
     def step(x: DataFrame) -> DataFrame:
-        contrib = (adj.join(x, adj["src"] == x["page"])
-                   .select(F.col("dst").alias("page"), (F.col("x") / F.col("out_degree")).alias("c"))
-                   .groupBy("page").agg(F.sum("c").alias("s")))
-        return pages.join(contrib, "page", "left").select(
-            "page", (base + F.lit(DAMPING) * F.coalesce(F.col("s"), F.lit(0.0))).alias("x"))
+        flow = (moving.join(x, moving["src"] == x["page"])
+                .select(F.col("dst").alias("page"), (F.col("x") / F.col("out_degree")).alias("c")))
+        return (flow.unionByName(fixed).groupBy("page")
+                .agg((F.lit(base) + F.lit(DAMPING) * F.sum("c")).alias("x")))
 
-    x = cut_lineage(pages.withColumn("x", base))
+    x = cut_lineage(linked.withColumn("x", F.lit(base)))
     done = 0
     while done < max_rounds:
-        for _ in range(check_every - 1):
+        for i in range(check_every - 1):
             x = step(x)
-        nxt = step(x).join(x.withColumnRenamed("x", "prev"), "page")
-        nxt = cut_lineage(nxt)
+            if (i + 1) % cut_every == 0:
+                x = cut_lineage(x)
+        x = cut_lineage(x)
+        nxt = cut_lineage(step(x).join(x.withColumnRenamed("x", "prev"), "page"))
         done += check_every
         change = nxt.agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0]
         x = nxt.select("page", "x")
         if change is None or change <= relative_change:
             break
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select("page", (F.col("x") / F.lit(total)).alias("rank"))
+    unlinked = pages.join(linked, "page", "left_anti").withColumn("x", F.lit(base))
+    every = x.unionByName(unlinked)
+    total = every.agg(F.sum("x")).first()[0]
+    return every.select("page", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
