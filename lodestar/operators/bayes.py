@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import line_tokens
@@ -157,15 +157,16 @@ def classify_units(units: DataFrame, model: TextModel) -> DataFrame:
     return out.select("unit", F.least(F.col("best"), unmatched)["label"].alias("prediction"))
 
 
-def text_units(df: DataFrame, text_col: str = "line", id_col: str | None = None) -> tuple[DataFrame, list]:
-    """Distinct texts to score, keyed by ``id_col`` or, without one, by a 128-bit hash of the text."""
+def text_units(df: DataFrame, text_col: str = "line", id_col: str | None = None) -> tuple[DataFrame, Column]:
+    """Distinct texts to score, keyed by ``id_col`` (rows sharing an id carry the same text) or,
+    without one, by a 128-bit hash of the text.  A hash aggregate, partial before the shuffle,
+    so a text repeated by a third of the rows costs one row per task."""
     text = F.col(text_col)
     if id_col:
-        key = [F.col(id_col)]
+        key = F.col(id_col)
     else:
-        key = [F.xxhash64(text), F.xxhash64(F.lit("#"), text), F.length(text)]
-    keyed = df.filter(text.isNotNull()).select(F.struct(*key).alias("unit"), text.alias("_text"))
-    units = keyed.groupBy("unit").agg(F.min("_text").alias("_text"))
+        key = F.struct(F.xxhash64(text), F.xxhash64(F.lit("#"), text), F.length(text))
+    units = df.filter(text.isNotNull()).select(key.alias("unit"), text.alias("_text")).distinct()
     return units, key
 
 
@@ -179,5 +180,5 @@ def classify_lines(df: DataFrame, model: TextModel, text_col: str = "line", id_c
     units, key = text_units(df, text_col, id_col)
     tok = tokens if tokens is not None else line_tokens
     preds = classify_units(units.select("unit", tok(F.col("_text")).alias("tokens")), model)
-    keyed = df.withColumn("unit", F.when(F.col(text_col).isNotNull(), F.struct(*key)))
+    keyed = df.withColumn("unit", F.when(F.col(text_col).isNotNull(), key))
     return keyed.join(preds, "unit", "left").drop("unit")

@@ -153,9 +153,9 @@ TOP_WORDS_SQL = (f"SELECT row_number() OVER (ORDER BY n DESC, word)::INT AS rank
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per line id: whole-row redeliveries collapse (partially, before the shuffle)."""
-    return df.groupBy("line_id").agg(F.min(F.struct("ingested_at", "path", "line")).alias("_r")) \
-        .select("line_id", "_r.path", "_r.ingested_at", "_r.line")
+    """(line_id, line), one row per line id: rows sharing a line id are whole-row copies, so a
+    hash ``distinct`` (partial before the shuffle) collapses them, however many there are."""
+    return df.select("line_id", "line").distinct()
 
 
 def word_line_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
