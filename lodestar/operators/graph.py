@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.session import cut_lineage
+from lodestar.session import cut_lineage, materialize
 from lodestar.sources import versioned
 
 # Link-rank constants of the original job: damping 0.85, and 0.15 written as a literal
@@ -163,18 +163,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull())
     vertices = e.select(F.col("a").alias("id")).union(e.select(F.col("b").alias("id"))).distinct()
-    g = cut_lineage(e.filter(F.col("a") != F.col("b"))
-                    .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
+    g = materialize(e.filter(F.col("a") != F.col("b"))
+                    .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(),
+                    "components-round")
     for _ in range(max_rounds):
         # Large star: every neighbour above u is linked to u's smallest neighbour (or u).
         low = g.groupBy("hi").agg(F.min("lo").alias("m"))
+        # Duplicate edges from this step are removed by the small star's distinct below.
         g = (g.join(low.withColumnRenamed("hi", "lo"), "lo", "left")
-             .select("hi", F.coalesce("m", "lo").alias("lo")).distinct())
+             .select("hi", F.coalesce("m", "lo").alias("lo")))
         # Small star: u and its smaller neighbours are all linked to the smallest of them.
         low = g.groupBy("hi").agg(F.min("lo").alias("m"))
         moved = (g.join(low, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
                  .filter(F.col("hi") != F.col("lo")))
-        g = cut_lineage(moved.union(low.select("hi", F.col("m").alias("lo"))).distinct())
+        g = materialize(moved.union(low.select("hi", F.col("m").alias("lo"))).distinct(), "components-round")
         if _is_star_forest(g):
             break
     else:
@@ -184,8 +186,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def _is_star_forest(g: DataFrame) -> bool:
-    """True when every vertex has at most one smaller neighbour and no centre has a smaller one."""
-    if g.groupBy("hi").count().filter(F.col("count") > 1).limit(1).count() > 0:
-        return False
-    centres = g.select(F.col("lo").alias("c")).distinct()
-    return centres.join(g, centres["c"] == g["hi"], "left_semi").limit(1).count() == 0
+    """True when every vertex has at most one smaller neighbour and no centre has a smaller one
+    (one aggregation over the vertices of ``g``)."""
+    ends = (g.select(F.col("hi").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .union(g.select(F.col("lo").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    per = ends.groupBy("v").agg(F.sum("up").alias("ups"), F.max("down").alias("centre"))
+    bad = per.filter((F.col("ups") > 1) | ((F.col("ups") >= 1) & (F.col("centre") == 1)))
+    return bad.limit(1).count() == 0

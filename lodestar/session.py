@@ -98,3 +98,12 @@ def checked_small(df: DataFrame, bound: int, what: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, bound: int) -> DataFrame:
     """Broadcast hint when ``df`` has at most ``bound`` rows; otherwise the plain (shuffled) side."""
     return F.broadcast(df) if count_at_most(df, bound) <= bound else df
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the shared work root and read it back: one job, a short
+    lineage, and a copy that survives the loss of any executor.  Partitioning is not kept;
+    use :func:`cut_lineage` where a later join relies on it."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
