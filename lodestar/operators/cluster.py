@@ -173,3 +173,16 @@ def mllib_kmeans(points: DataFrame, k: int, max_rounds: int, seed: int = 42,
     vec = pts.select(array_to_vector(features).alias("v"))
     model = KMeans(k=k, maxIter=max_rounds, seed=seed, featuresCol="v").fit(vec)
     return [list(map(float, c)) for c in model.clusterCenters()]
+
+
+def kmeans_fit(points: DataFrame, k: int, max_rounds: int, seed: int = 42, init: Centers | None = None,
+               features: str = "features") -> DataFrame:
+    """(cluster, center): MLlib k-means, or exactly ``max_rounds`` Lloyd rounds from ``init``."""
+    centers = lloyd(points, init, max_rounds, features) if init is not None else \
+        mllib_kmeans(points, k, max_rounds, seed, features)
+    return centers_frame(points.sparkSession, centers)
+
+
+def kmeans_cost(points: DataFrame, centers: Centers, features: str = "features") -> DataFrame:
+    """One row: n_points and wssse, the summed squared distance of every point to its nearest centre."""
+    return assign(points, centers, features).agg(F.count(F.lit(1)).alias("n_points"), F.sum("dist_sq").alias("wssse"))

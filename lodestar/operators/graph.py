@@ -193,3 +193,13 @@ def _is_star_forest(g: DataFrame) -> bool:
     per = ends.groupBy("v").agg(F.sum("up").alias("ups"), F.max("down").alias("centre"))
     bad = per.filter((F.col("ups") > 1) | ((F.col("ups") >= 1) & (F.col("centre") == 1)))
     return bad.limit(1).count() == 0
+
+
+def source_count(links: DataFrame, src: str = "src") -> int:
+    """Distinct link sources: the figure the original link-rank job prints as links loaded."""
+    return links.select(src).distinct().count()
+
+
+def component_summary(labels: DataFrame) -> DataFrame:
+    """One row: n_vertices (what the original job printed as its component count) and n_components."""
+    return labels.agg(F.count(F.lit(1)).alias("n_vertices"), F.count_distinct("component").alias("n_components"))

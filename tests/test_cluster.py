@@ -54,3 +54,11 @@ def test_cost_never_rises_and_many_k_matches_single(spark):
     assert flat(many[3]) == pytest.approx(flat(lloyd(pts, start[:3], 3)))
     by_k = {r.k: r.wssse for r in cost_many(pts, many).collect()}
     assert by_k[4] == pytest.approx(wssse(spark, xs, many[4]))
+
+
+def test_fit_and_cost_frames(spark):
+    from lodestar.operators.cluster import kmeans_cost, kmeans_fit
+    fit = kmeans_fit(points(spark, P), 2, 5, init=[P[0], P[1]]).orderBy("cluster").collect()
+    assert [r.cluster for r in fit] == [0, 1]
+    cost = kmeans_cost(points(spark, P), [r.center for r in fit]).first()
+    assert cost.n_points == 3 and cost.wssse == pytest.approx(1.905)

@@ -89,3 +89,11 @@ def test_normalized_pagerank_matches_dense_solve(spark):
     exact /= exact.sum()
     for p in pages:
         assert got[p] == pytest.approx(exact[idx[p]], rel=1e-6)
+
+
+def test_summary_counts_vertices_and_components(spark):
+    from lodestar.operators.graph import component_summary, source_count
+    e = edges(spark, [(1, 2), (2, 3), (4, 5), (5, 6)])
+    r = component_summary(connected_components(e)).first()
+    assert (r.n_vertices, r.n_components) == (6, 2)
+    assert source_count(edges(spark, [("a", "b"), ("a", "c"), ("b", "d")], "string")) == 2

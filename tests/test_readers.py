@@ -74,3 +74,17 @@ def test_host_of(spark):
     pages = ["http://WWW.Example.com/a?b", "https://h.example#frag", "noscheme/x", "ftp://Ü.example/", "a://"]
     got = [r[0] for r in spark.createDataFrame([(p,) for p in pages], "p string").select(host_of("p")).collect()]
     assert got == ["www.example.com", "h.example", "noscheme/x", "Ü.example", ""]
+
+
+def test_file_readers(spark, tmp_dir):
+    from lodestar.sources.readers import read_edges, read_labeled_text, read_links, read_ratings, read_vectors
+    files = {"e.txt": "1 2\n2 3\n4 5\n5 6", "l.txt": "a b\na c\nb d", "r.txt": "1,1,5\n1,3,4\n1,5,1\n2,1,4\n2,5,5",
+             "v.txt": "1.0 1.1\n2.1 2.4\n", "t.txt": "dog I love my dog\ncat Cats"}
+    for name, text in files.items():
+        with open(f"{tmp_dir}/{name}", "w") as f:
+            f.write(text)
+    assert sorted(tuple(r) for r in read_edges(spark, f"{tmp_dir}/e.txt").collect()) == [(1, 2), (2, 3), (4, 5), (5, 6)]
+    assert read_links(spark, f"{tmp_dir}/l.txt").count() == 3
+    assert read_ratings(spark, f"{tmp_dir}/r.txt").count() == 5
+    assert [r.features for r in read_vectors(spark, f"{tmp_dir}/v.txt", dimensions=2).collect()] == [[1.0, 1.1], [2.1, 2.4]]
+    assert sorted(r.label for r in read_labeled_text(spark, f"{tmp_dir}/t.txt").collect()) == ["cat", "dog"]
