@@ -84,7 +84,7 @@ def merge_word_count_days(spark: SparkSession, target: str, rows: DataFrame) ->
     ledger = versioned.read_latest(spark, target, "days")
     counts = word_count(rows.withColumn("day", day_of("ingested_at")), by=["day"])
     if ledger is not None:
-        counts = counts.join(F.broadcast(ledger), "day", "left_anti")
+        counts = counts.join(ledger, "day", "left_anti")
     new_days = counts.select("day").distinct()
     fresh = counts.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("days"))
     old = versioned.read_latest(spark, target, "counts")
