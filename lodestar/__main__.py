@@ -58,7 +58,7 @@ def main(argv: list[str]) -> int:
         factors = run_als(spark, a[0], int(a[1]), int(a[2]), _opt(a, 3), new_work_dir(spark, "als"))
         print(f"factors: {factors.count()}")
     elif job == "kmeans":
-        out = run_kmeans(spark, a[0], int(a[1]), int(a[2]), _opt(a, 3)).collect()
+        out = run_kmeans(spark, a[0], int(a[1]), int(a[2]), _opt(a, 3), dimensions=None).collect()
         print(f"WSSSE: {out[0]['wssse'] if out else 0.0}")
     else:
         print(USAGE)

@@ -78,9 +78,17 @@ def kmeans_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_kmeans(spark: SparkSession, input_path: str, k: int, max_rounds: int, partitions: int | None = None,
-               quarantine_path: str | None = None) -> DataFrame:
-    """MLlib k-means over vector lines; (cluster, center, n_points, wssse) against the final centres."""
-    checked = check_vector_lines(read_lines(spark, input_path, partitions))
+               quarantine_path: str | None = None, dimensions: int | None = VECTOR_DIMENSIONS) -> DataFrame:
+    """MLlib k-means over vector lines; (cluster, center, n_points, wssse) against the final centres.
+
+    ``dimensions=None`` takes the vector length from the first non-empty line.
+    """
+    lines = read_lines(spark, input_path, partitions)
+    if dimensions is None:
+        first = (lines.filter(F.rtrim("line") != "").select(F.size(F.split(F.rtrim("line"), " ", -1)).alias("d"))
+                 .first())
+        dimensions = first["d"] if first else VECTOR_DIMENSIONS
+    checked = check_vector_lines(lines, dimensions)
     if quarantine_path:
         quarantine(checked, quarantine_path)
     pts = cut_lineage(checked.filter(F.col("status") == "accepted").select("features"))

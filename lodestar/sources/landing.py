@@ -43,7 +43,9 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    return checked.filter(F.col("status") == REJECTED).select("line_id", "line", "reason")
+    """Rejected rows: their landing id when the input has one, the raw line and the reason."""
+    cols = [c for c in ("line_id", "line", "reason") if c in checked.columns]
+    return checked.filter(F.col("status") == REJECTED).select(*cols)
 
 
 def quarantine(checked: DataFrame, path: str) -> None:

@@ -62,3 +62,14 @@ def test_fit_and_cost_frames(spark):
     assert [r.cluster for r in fit] == [0, 1]
     cost = kmeans_cost(points(spark, P), [r.center for r in fit]).first()
     assert cost.n_points == 3 and cost.wssse == pytest.approx(1.905)
+
+
+def test_job_from_text_file_takes_the_vector_length_from_the_data(spark, tmp_dir):
+    from lodestar.plans.vectors import run_kmeans
+    path = f"{tmp_dir}/points.txt"
+    with open(path, "w") as f:
+        f.write("\n".join(" ".join(str(x) for x in p) for p in P))
+    one = run_kmeans(spark, path, 1, 10, dimensions=None).collect()
+    assert len(one) == 1 and one[0].wssse == pytest.approx(9.973333, abs=1e-6) and one[0].n_points == 3
+    capped = run_kmeans(spark, path, 5, 10, dimensions=None).collect()
+    assert len(capped) == 3 and capped[0].wssse == pytest.approx(0.0, abs=1e-12)
