@@ -70,9 +70,14 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points farther than three RMS distances from their centre, with that ratio."""
     pts, centers = fitted_centers(spark, tables_dir)
-    a = assign(pts, centers)
-    spread = a.groupBy("cluster").agg(F.avg("dist_sq").alias("ms"))
-    return (a.join(F.broadcast(spread), "cluster")
+    # Written once: the spread and the filter both read the assignments, and a
+    # filter on the unrolled distance expression would otherwise copy it.
+    a = cut_lineage(assign(pts, centers).select("line_id", "cluster", "dist_sq"))
+    # One mean squared distance per centre: at most k rows reach the driver, and
+    # they come back as a literal lookup instead of a join on the point stream.
+    spread = {r["cluster"]: r["ms"] for r in a.groupBy("cluster").agg(F.avg("dist_sq").alias("ms")).collect()}
+    ms = F.create_map(*[x for c, v in sorted(spread.items()) for x in (F.lit(c), F.lit(float(v)))])[F.col("cluster")]
+    return (a.withColumn("ms", ms)
             .filter(F.col("dist_sq") > F.lit(OUTLIER_RMS ** 2) * F.col("ms"))
             .select("line_id", "cluster", "dist_sq", (F.sqrt("dist_sq") / F.sqrt("ms")).alias("ratio")))
 

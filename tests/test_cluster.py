@@ -73,3 +73,33 @@ def test_job_from_text_file_takes_the_vector_length_from_the_data(spark, tmp_dir
     assert len(one) == 1 and one[0].wssse == pytest.approx(9.973333, abs=1e-6) and one[0].n_points == 3
     capped = run_kmeans(spark, path, 5, 10, dimensions=None).collect()
     assert len(capped) == 3 and capped[0].wssse == pytest.approx(0.0, abs=1e-12)
+
+
+def test_outliers_match_brute_force_on_odd_tables(spark, data_root):
+    import numpy as np
+
+    from lodestar.plans import vectors
+
+    odd = f"{data_root}/odd"
+    pts, centers = vectors.fitted_centers(spark, odd)
+    data = [(r.line_id, r.features) for r in pts.collect()]
+    c = np.array(centers)
+    expect = {}
+    d2 = {}
+    for line_id, x in data:
+        dist = ((np.array(x) - c) ** 2).sum(axis=1)
+        d2[line_id] = (int(dist.argmin()), float(dist.min()))
+    for k in range(len(centers)):
+        members = [v for v in d2.values() if v[0] == k]
+        if not members:
+            continue
+        ms = sum(v[1] for v in members) / len(members)
+        for line_id, (kk, dd) in d2.items():
+            if kk == k and dd > vectors.OUTLIER_RMS ** 2 * ms:
+                expect[line_id] = (k, dd, (dd / ms) ** 0.5)
+    got = {r.line_id: (r.cluster, r.dist_sq, r.ratio) for r in vectors.kmeans_outliers(spark, odd).collect()}
+    assert got.keys() == expect.keys()
+    for line_id, (k, dd, ratio) in expect.items():
+        assert got[line_id][0] == k
+        assert got[line_id][1] == pytest.approx(dd, rel=1e-9)
+        assert got[line_id][2] == pytest.approx(ratio, rel=1e-9)
