@@ -100,9 +100,11 @@ def run_kmeans(spark: SparkSession, input_path: str, k: int, max_rounds: int, pa
     centers = mllib_kmeans(pts, k, max_rounds)
     if not centers:
         return spark.createDataFrame([], "cluster int, center array<double>, n_points bigint, wssse double")
-    a = assign(pts, centers)
-    wssse = a.agg(F.sum("dist_sq")).first()[0]
-    counts = a.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_points"))
+    # One pass: per-cluster counts and squared-error sums (at most k rows), whose total is the WSSSE.
+    per_cluster = (assign(pts, centers).groupBy("cluster")
+                   .agg(F.count(F.lit(1)).alias("n_points"), F.sum("dist_sq").alias("sse")).collect())
+    wssse = sum(r["sse"] for r in sorted(per_cluster, key=lambda r: r["cluster"])) if per_cluster else None
+    counts = spark.createDataFrame([(r["cluster"], r["n_points"]) for r in per_cluster], "cluster int, n_points bigint")
     return (centers_frame(spark, centers).join(counts, "cluster", "left")
             .select("cluster", "center", F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"),
                     F.lit(wssse).cast("double").alias("wssse")))
