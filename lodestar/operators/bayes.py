@@ -134,21 +134,27 @@ def classify_units(units: DataFrame, model: TextModel) -> DataFrame:
     The best class is either the best one that has seen some of the unit's words
     or, scoring ``nw * ln 1e-4``, the smallest class that has seen none of them.
     The latter is found from the sorted ranks of the matched classes (at most
-    one per class, so bounded by the class count).
+    one per class, so bounded by the class count).  Words join the model with
+    an outer join, so every unit stays in the one stream of its words and needs
+    no second pass to be found again.
     """
     ranks, n_classes = _class_ranks(model)
     if n_classes == 0:
         return units.select("unit", F.lit(DEFAULT_LABEL).alias("prediction"))
-    base, matched = _matched(units, model, ranks)
-    per_unit = matched.groupBy("unit").agg(
-        F.min(F.struct((-F.round("score", 6)).alias("neg"), F.col("label").alias("label"))).alias("best"),
-        F.array_sort(F.collect_list("rank")).alias("ranks"))
+    w = units.select("unit", F.array_distinct("tokens").alias("w")).withColumn("nw", F.size("w"))
+    pairs = w.select("unit", "nw", F.explode_outer("w").alias("word"))
+    terms = model.terms.select("label", "word", F.log("p").alias("lnp")).join(F.broadcast(ranks), "label")
+    matched = (pairs.join(terms, "word", "left").groupBy("unit", "nw", "label", "rank")
+               .agg(F.sum("lnp").alias("s"), F.count(F.lit(1)).alias("m"))
+               .withColumn("score", F.col("s") + _unseen_sum(F.col("nw") - F.col("m"))))
+    seen = F.when(F.col("label").isNotNull(),
+                  F.struct((-F.round("score", 6)).alias("neg"), F.col("label").alias("label")))
+    per_unit = matched.groupBy("unit", "nw").agg(F.min(seen).alias("best"),
+                                                 F.array_sort(F.collect_list("rank")).alias("ranks"))
     first_gap = F.array_min(F.filter(F.sequence(F.lit(1), F.size("ranks")),
                                      lambda i: F.element_at("ranks", i) != i))
-    missing = F.when(F.col("ranks").isNull(), F.lit(1)).otherwise(
-        F.coalesce(first_gap, F.size("ranks") + 1))
-    out = (base.join(per_unit, "unit", "left")
-           .withColumn("miss_rank", missing)
+    missing = F.when(F.size("ranks") == 0, F.lit(1)).otherwise(F.coalesce(first_gap, F.size("ranks") + 1))
+    out = (per_unit.withColumn("miss_rank", missing)
            .join(F.broadcast(ranks.select(F.col("label").alias("miss_label"), F.col("rank").alias("miss_rank"))),
                  "miss_rank", "left"))
     unmatched = F.when(F.col("miss_label").isNotNull(),

@@ -13,7 +13,7 @@ from lodestar.operators.bayes import (TextModel, class_term_counts, classify_lin
 from lodestar.operators.topk import top_k_per_group
 from lodestar.plans.corpus import distinct_lines
 from lodestar.plans.sql import duck_tokens
-from lodestar.session import new_work_dir
+from lodestar.session import cut_lineage, new_work_dir
 from lodestar.sources.landing import check_labeled_lines, parse_labeled_lines, quarantine
 from lodestar.sources.model_store import load_model, save_model, update_model
 from lodestar.sources.tables import read_table, table_path
@@ -76,10 +76,14 @@ NB_TRAIN_SQL = f"WITH {_MODEL_CTES} SELECT label, word, p FROM model"
 
 def run_classify(spark: SparkSession, input_path: str, model_path: str, output_path: str,
                  partitions: int | None = None) -> DataFrame:
-    """Classify every line at ``input_path`` and write ``prediction line`` text lines."""
+    """Classify every line at ``input_path`` and write ``prediction line`` text lines.
+
+    The classified rows are materialised once, so the text output and the
+    returned rows come from one classification instead of two.
+    """
     lines = read_lines(spark, input_path, partitions)
     id_col = "line_id" if "line_id" in lines.columns else None
-    out = classify_lines(lines, load_model(spark, model_path), "line", id_col)
+    out = cut_lineage(classify_lines(lines, load_model(spark, model_path), "line", id_col))
     write_lines(out, output_path, "prediction", "line")
     return out
 
