@@ -93,39 +93,47 @@ def _class_ranks(model: TextModel) -> tuple[DataFrame, int]:
     return ranks, n
 
 
-def _matched(units: DataFrame, model: TextModel, ranks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Per (unit, class) sums of ``ln p`` over the unit's distinct words the class has seen."""
+def _word_scores(units: DataFrame, model: TextModel, ranks: DataFrame | None = None) -> DataFrame:
+    """Per (unit, class) sums of ``ln p`` over the unit's distinct words the class has seen.
+
+    Words join the model with an outer join, so every unit keeps at least one
+    row (with a null class when none of its words, or no word at all, is
+    known) and later steps need no second pass over the units to find it.
+    """
     w = units.select("unit", F.array_distinct("tokens").alias("w")).withColumn("nw", F.size("w"))
-    pairs = w.select("unit", "nw", F.explode("w").alias("word"))
+    pairs = w.select("unit", "nw", F.explode_outer("w").alias("word"))
     terms = model.terms.select("label", "word", F.log("p").alias("lnp"))
     keys = ["unit", "nw", "label"]
     if ranks is not None:
         terms = terms.join(F.broadcast(ranks), "label")
         keys.append("rank")
-    matched = (pairs.join(terms, "word").groupBy(*keys)
-               .agg(F.sum("lnp").alias("s"), F.count(F.lit(1)).alias("m"))
-               .withColumn("score", F.col("s") + _unseen_sum(F.col("nw") - F.col("m"))))
-    return w.select("unit", "nw"), matched
+    return (pairs.join(terms, "word", "left").groupBy(*keys)
+            .agg(F.sum("lnp").alias("s"), F.count(F.lit(1)).alias("m"))
+            .withColumn("score", F.col("s") + _unseen_sum(F.col("nw") - F.col("m"))))
 
 
 def score_units(units: DataFrame, model: TextModel) -> DataFrame:
     """(unit, label, log_score) for every unit and every class of the model.
 
     ``units`` has ``unit`` and ``tokens``.  The output is units x classes by
-    definition; classes come from the (size-checked) class list.
+    definition; classes come from the (size-checked) class list.  Each unit's
+    seen-class scores are gathered into a map of at most one entry per class
+    and expanded over the class list, with no join back to the units.
     """
     n = count_at_most(model.classes, MAX_CLASSES)
     if n > MAX_CLASSES:
         raise ValueError(f"the model has more than {MAX_CLASSES} classes")
     labels = [r["label"] for r in model.classes.select("label").orderBy("label").collect()]
-    base, matched = _matched(units, model)
+    scored = _word_scores(units, model)
     if not labels:
-        return base.select("unit", F.lit(None).cast("string").alias("label"),
-                           F.lit(None).cast("double").alias("log_score")).limit(0)
-    every = base.select("unit", "nw", F.explode(F.array(*[F.lit(x) for x in labels])).alias("label"))
-    return (every.join(matched.select("unit", "label", "score"), ["unit", "label"], "left")
-            .select("unit", "label",
-                    F.coalesce("score", _unseen_sum(F.col("nw"))).alias("log_score")))
+        return scored.select("unit", F.lit(None).cast("string").alias("label"),
+                             F.lit(None).cast("double").alias("log_score")).limit(0)
+    seen = F.when(F.col("label").isNotNull(), F.struct("label", "score"))
+    per_unit = scored.groupBy("unit", "nw").agg(F.map_from_entries(F.collect_list(seen)).alias("scores"))
+    every = per_unit.select("unit", "nw", "scores", F.explode(F.array(*[F.lit(x) for x in labels])).alias("label"))
+    return every.select("unit", "label",
+                        F.coalesce(F.col("scores")[F.col("label")], _unseen_sum(F.col("nw")))
+                        .alias("log_score"))
 
 
 def classify_units(units: DataFrame, model: TextModel) -> DataFrame:
@@ -134,19 +142,12 @@ def classify_units(units: DataFrame, model: TextModel) -> DataFrame:
     The best class is either the best one that has seen some of the unit's words
     or, scoring ``nw * ln 1e-4``, the smallest class that has seen none of them.
     The latter is found from the sorted ranks of the matched classes (at most
-    one per class, so bounded by the class count).  Words join the model with
-    an outer join, so every unit stays in the one stream of its words and needs
-    no second pass to be found again.
+    one per class, so bounded by the class count).
     """
     ranks, n_classes = _class_ranks(model)
     if n_classes == 0:
         return units.select("unit", F.lit(DEFAULT_LABEL).alias("prediction"))
-    w = units.select("unit", F.array_distinct("tokens").alias("w")).withColumn("nw", F.size("w"))
-    pairs = w.select("unit", "nw", F.explode_outer("w").alias("word"))
-    terms = model.terms.select("label", "word", F.log("p").alias("lnp")).join(F.broadcast(ranks), "label")
-    matched = (pairs.join(terms, "word", "left").groupBy("unit", "nw", "label", "rank")
-               .agg(F.sum("lnp").alias("s"), F.count(F.lit(1)).alias("m"))
-               .withColumn("score", F.col("s") + _unseen_sum(F.col("nw") - F.col("m"))))
+    matched = _word_scores(units, model, ranks)
     seen = F.when(F.col("label").isNotNull(),
                   F.struct((-F.round("score", 6)).alias("neg"), F.col("label").alias("label")))
     per_unit = matched.groupBy("unit", "nw").agg(F.min(seen).alias("best"),
