@@ -44,20 +44,22 @@ def link_rank_round(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
         (F.lit(TELEPORT) + F.lit(DAMPING) * F.sum("c")).alias("rank"))
 
 
-def _prepare(adjacency: DataFrame, partitions: int | None) -> DataFrame:
+def partition_links(adjacency: DataFrame, partitions: int | None = None) -> DataFrame:
     """Hash-partition the links by source once and keep them for every round."""
     adj = adjacency.repartition(partitions, "src") if partitions else adjacency.repartition("src")
     return cut_lineage(adj)
 
 
 def link_rank(spark: SparkSession, adjacency: DataFrame, rounds: int, state_dir: str | None = None,
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, partitioned: bool = False) -> DataFrame:
     """Ranks after ``rounds`` updates (0 rounds: the starting ranks).
 
     With ``state_dir`` every completed round is committed there, and a rerun
-    resumes from the last completed round with the same result.
+    resumes from the last completed round with the same result.  Pass
+    ``partitioned=True`` for an adjacency that already came from
+    :func:`partition_links`.
     """
-    adj = _prepare(adjacency, partitions)
+    adj = adjacency if partitioned else partition_links(adjacency, partitions)
     start, ranks = 0, None
     if state_dir:
         done = [v for v in versioned.committed_versions(spark, state_dir) if v <= rounds]
@@ -80,7 +82,7 @@ def link_rank_until_stable(adjacency: DataFrame, tolerance: float = 1e-6, max_ro
                            partitions: int | None = None) -> tuple[DataFrame, int, bool]:
     """Run link-rank rounds until one leaves the ranked set unchanged and moves no rank by
     more than ``tolerance``, or until ``max_rounds``.  Returns (ranks, rounds run, converged)."""
-    adj = _prepare(adjacency, partitions)
+    adj = partition_links(adjacency, partitions)
     ranks = cut_lineage(initial_ranks(adj))
     for r in range(1, max_rounds + 1):
         nxt = cut_lineage(link_rank_round(adj, ranks))
@@ -120,7 +122,7 @@ def normalized_pagerank(links: DataFrame, src: str = "src", dst: str = "dst", ch
     fixed_src = adj.join(linked, adj["src"] == linked["page"], "left_anti")
     fixed = cut_lineage(fixed_src.groupBy(F.col("dst").alias("page"))
                         .agg(F.sum(F.lit(base) / F.col("out_degree")).alias("c")))
-    moving = _prepare(adj.join(linked, adj["src"] == linked["page"], "left_semi"), partitions)
+    moving = partition_links(adj.join(linked, adj["src"] == linked["page"], "left_semi"), partitions)
 
     def step(x: DataFrame) -> DataFrame:
         flow = (moving.join(x, moving["src"] == x["page"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodestar import fs
 from lodestar.functions.text import host_of
 from lodestar.operators.graph import (connected_components, link_adjacency, link_rank,
-                                      link_rank_until_stable, normalized_pagerank)
+                                      link_rank_until_stable, normalized_pagerank, partition_links)
 from lodestar.operators.topk import top_k
 from lodestar.session import new_work_dir, work_root
 from lodestar.sources.landing import (check_edge_lines, check_link_lines, parse_edge_lines, parse_link_lines,
@@ -161,11 +161,12 @@ def run_pagerank(spark: SparkSession, input_path: str, rounds: int, output_path:
     quarantine_path = output_path.rstrip("/") + ".rejects"
     if not fs.exists(spark, quarantine_path):
         quarantine(checked, quarantine_path)
-    adj = link_adjacency(checked.filter(F.col("status") == "accepted"))
+    # Built and written once: the source count and every round read the same copy.
+    adj = partition_links(link_adjacency(checked.filter(F.col("status") == "accepted")), partitions)
     n_sources = adj.select("src").distinct().count()
     key = hashlib.sha1(f"{input_path}|{rounds}|{output_path}".encode()).hexdigest()[:16]
     state = f"{work_root(spark)}/lodestar/link-rank-rounds/{key}"
-    ranks = link_rank(spark, adj, rounds, state_dir=state, partitions=partitions)
+    ranks = link_rank(spark, adj, rounds, state_dir=state, partitioned=True)
     write_pairs(ranks, output_path, "page", "rank")
     return ranks, n_sources
 
