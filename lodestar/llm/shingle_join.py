@@ -23,7 +23,7 @@ from math import ceil, comb, floor, log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.graph import connected_components
@@ -117,11 +117,11 @@ def _sketches(docs: DataFrame) -> DataFrame:
             .mapInArrow(sketches, "doc_id long, n_shingles long, set_id long, own array<long>, up array<long>"))
 
 
-def _spoiled(size: str, up: str) -> F.Column:
+def _spoiled(size: str, up: str | Column) -> Column:
     """How many blocks similar sets can spoil, by a set's size and whether it is read in the next band."""
     table = F.array(*(F.lit(band_plan(b)[1]) for b in range(110)))
     band = F.floor(F.log(F.col(size)) / log(100 / SIMILARITY_PERCENT) + 1e-9).cast("int")
-    return F.get(table, band + F.col(up).cast("int"))
+    return F.get(table, band + (F.col(up) if isinstance(up, str) else up).cast("int"))
 
 
 PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("key", pa.int64()), ("a_up", pa.bool_()), ("b_up", pa.bool_())])
@@ -189,7 +189,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(100 * both >= SIMILARITY_PERCENT * either).select("a", "b")
 
 
-def _links_of_common_keys(members: DataFrame, links: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those ``pairs`` whose sketches agree on as many blocks as similar sets cannot help to."""
+    a, b = (sketches.select(*(F.col(c).alias(c if c == "set_id" else f"{side}_{c}") for c in sketches.columns)).withColumnRenamed("set_id", side)
+            for side in "ab")
+
+    def agree(of_a: str, of_b: str, size: str, up: bool) -> Column:
+        return F.size(F.array_intersect(of_a, of_b)) >= F.greatest(
+            F.lit(1), F.greatest(F.size(of_a), F.size(of_b)) - _spoiled(size, F.lit(up)))
+
+    return (pairs.join(a, "a").join(b, "b")
+            .where(agree("a_own", "b_own", "a_n_shingles", False) | agree("a_up", "b_own", "a_n_shingles", True) | agree("a_own", "b_up", "b_n_shingles", True))
+            .select("a", "b"))
+
+
+def _links_of_common_keys(members: DataFrame, links: DataFrame, sketches: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Adds to ``links`` what joins the sets of ``members`` (key, set_id) that share a common key.
 
     The sets of a key are ranked by how much they share with others, so an original comes before its
@@ -199,25 +213,29 @@ def _links_of_common_keys(members: DataFrame, links: DataFrame, docs: DataFrame,
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     central = members.join(sizes, "key").groupBy("set_id").agg(F.sum("size").alias("shared"))
     place = Window.partitionBy("key").orderBy(F.desc("shared"), "set_id")
-    ranked = materialize(members.join(central, "set_id").join(sets.select("set_id", "n_shingles"), "set_id")
-                         .withColumn("place", F.row_number().over(place)).drop("shared"), "common-keys")
-    longest = ranked.agg(F.max("place")).first()[0] or 0
-    start, width = 1, 2
+    now = materialize(members.join(central, "set_id").join(sets.select("set_id", "n_shingles"), "set_id")
+                      .withColumn("place", F.row_number().over(place)).drop("shared"), "common-keys")
+    longest = now.agg(F.max("place")).first()[0] or 0
+    if longest < 2:
+        return links
+    sketches = materialize(sketches.join(now.select("set_id").distinct(), "set_id"), "common-sketches")
+    start, width = 1, 4
     while start < longest:
         labels = connected_components(links, "a", "b").withColumnsRenamed({"id": "set_id", "component": "label"})
-        now = ranked.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-        split = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
-        now = materialize(now.join(split, "key"), "unjoined-keys")
-        centre = now.where(F.col("place").between(start, start + width - 1)).select(
+        labelled = now.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+        split = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
+        labelled = materialize(labelled.join(split, "key"), "unjoined-keys")
+        centre = labelled.where(F.col("place").between(start, start + width - 1)).select(
             "key", F.col("set_id").alias("c"), F.col("label").alias("c_label"), F.col("place").alias("c_place"), F.col("n_shingles").alias("c_size"))
-        pairs = materialize(
-            now.join(centre, "key").where("place > c_place and label <> c_label")
-            .where(100 * F.least("n_shingles", "c_size") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "c_size"))
-            .select(F.least("set_id", "c").alias("a"), F.greatest("set_id", "c").alias("b")).distinct(), "pairs")
+        pairs = (labelled.join(centre, "key").where("place > c_place and label <> c_label")
+                 .where(100 * F.least("n_shingles", "c_size") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "c_size"))
+                 .select(F.least("set_id", "c").alias("a"), F.greatest("set_id", "c").alias("b")).distinct())
+        pairs = materialize(_plausible(pairs, sketches), "pairs")
         if not pairs.isEmpty():
             links = materialize(links.unionByName(_verified(pairs, docs, sets)), "links")
+        now = labelled.drop("label")  # keys whose sets are all joined need no further round
         longest = now.agg(F.max("place")).first()[0] or 0
-        start, width = start + width, 4 * width
+        start, width = start + width, 8 * width
     return links
 
 
@@ -239,8 +257,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                  F.first(F.size("own")).alias("own"), F.first(F.size("up")).alias("up")), "sets")
     tagged = F.concat(F.transform("own", lambda k: F.struct(k.alias("key"), F.lit(False).alias("up"))),
                       F.transform("up", lambda k: F.struct(k.alias("key"), F.lit(True).alias("up"))))
-    keys = (known.agg(F.first("n_shingles").alias("n_shingles"), F.first("own").alias("own"), F.first("up").alias("up"))
-            .select("set_id", "n_shingles", F.inline(tagged)).repartition("key").sortWithinPartitions("key"))
+    sketches = known.agg(F.first("n_shingles").alias("n_shingles"), F.first("own").alias("own"), F.first("up").alias("up"))
+    keys = (sketches.select("set_id", "n_shingles", F.inline(tagged)).repartition("key").sortWithinPartitions("key"))
     found = materialize(keys.mapInArrow(_pairs_of_rare_keys, "a long, b long, key long, a_up boolean, b_up boolean"), "shared-keys")
 
     common = found.where("b is null").select(F.col("a").alias("set_id"), "key", F.col("a_up").alias("read_up"))
@@ -258,7 +276,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                         .select("a", "b").distinct(), "pairs")
     links = materialize(_verified(pairs, docs, sets), "links")
     open_ = common.join(certain.where("common > 0 and certain <= 0").select("set_id", "read_up"), ["set_id", "read_up"])
-    links = _links_of_common_keys(open_.select("key", "set_id"), links, docs, sets)
+    links = _links_of_common_keys(open_.select("key", "set_id"), links, sketches, docs, sets)
 
     groups = connected_components(links, "a", "b").withColumnsRenamed({"id": "set_id", "component": "label"})
     labelled = sets.select("set_id", "doc_id").join(groups, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
