@@ -32,9 +32,9 @@ STEP_TOKENS = 16 * 4096
 #: Tokens that a task gathers before it packs them; bounds its memory together with the longest document.
 BUFFER_TOKENS = 1 << 20
 #: Word pieces kept by a tokenising task before it starts afresh.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 #: Characters tokenised in one go.
-TOKENISED_CHARS = 8_000_000
+TOKENISED_CHARS = 4_000_000
 END_OF_DOCUMENT = 2
 
 Piece = tuple[int, int, int]  # length, document (by position in the buffer), start
