@@ -55,11 +55,13 @@ def main(argv: list[str]) -> int:
         _, n_sources = run_pagerank(spark, a[0], int(a[1]), a[2], _opt(a, 3))
         print(f"distinct sources (links loaded): {n_sources}")
     elif job == "als":
-        factors = run_als(spark, a[0], int(a[1]), int(a[2]), _opt(a, 3), new_work_dir(spark, "als"))
-        print(f"factors: {factors.count()}")
+        saved = new_work_dir(spark, "als")
+        factors = run_als(spark, a[0], int(a[1]), int(a[2]), _opt(a, 3), saved)
+        print(f"factors: {factors.count()}, saved in {saved}")
     elif job == "kmeans":
-        out = run_kmeans(spark, a[0], int(a[1]), int(a[2]), _opt(a, 3), dimensions=None).collect()
-        print(f"WSSSE: {out[0]['wssse'] if out else 0.0}")
+        rejects = new_work_dir(spark, "vector-rejects")
+        out = run_kmeans(spark, a[0], int(a[1]), int(a[2]), _opt(a, 3), rejects, dimensions=None).collect()
+        print(f"WSSSE: {out[0]['wssse'] if out else 0.0}, rejected lines in {rejects}")
     else:
         print(USAGE)
         return 2

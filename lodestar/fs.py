@@ -24,6 +24,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of all files under ``path`` (a file, folder or pattern), which change with its content."""
+    p, fs = _path(spark, path)
+    found = []
+    for top in fs.globStatus(p) or []:
+        files = fs.listFiles(top.getPath(), True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or pointer file, replacing it if present."""
     p, fs = _path(spark, path)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 # ASCII whitespace as the original readers understand it: space, tab, LF, VT, FF, CR.
 ASCII_WHITESPACE = "[ \\t\\n\\u000B\\f\\r]"
-DECIMAL_INTEGER = "^[+-]?[0-9]+$"
-DECIMAL_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# ``\z`` is the end of the text; ``$`` would also match before a final line terminator.
+DECIMAL_INTEGER = "^[+-]?[0-9]+\\z"
+DECIMAL_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 
 def _col(c) -> Column:
@@ -39,13 +40,13 @@ def ascii_fields(line) -> Column:
     """Cut a line at runs of ASCII whitespace; leading whitespace yields an empty
     first field and trailing whitespace yields none."""
     c = _col(line)
-    return F.split(F.regexp_replace(c, ASCII_WHITESPACE + "+$", ""), ASCII_WHITESPACE + "+", -1)
+    return F.split(F.regexp_replace(c, ASCII_WHITESPACE + "+\\z", ""), ASCII_WHITESPACE + "+", -1)
 
 
 def comma_fields(line) -> Column:
     """Cut a line at commas, dropping trailing empty fields."""
     c = _col(line)
-    return F.split(F.regexp_replace(c, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(c, ",+\\z", ""), ",", -1)
 
 
 def is_decimal_integer(s) -> Column:

@@ -50,7 +50,9 @@ def nearest(features: str, centers: Centers) -> Column:
 
 
 def assign(points: DataFrame, centers: Centers, features: str = "features") -> DataFrame:
-    """``points`` plus ``cluster`` and ``dist_sq`` to the nearest centre."""
+    """``points`` plus ``cluster`` and ``dist_sq`` to the nearest centre; no rows without centres."""
+    if not centers:
+        return points.withColumns({"cluster": F.lit(None).cast("int"), "dist_sq": F.lit(None).cast("double")}).where(F.lit(False))
     n = nearest(features, centers)
     return points.withColumn("_n", n).withColumn("cluster", F.col("_n.cluster").cast("int")) \
         .withColumn("dist_sq", F.col("_n.dist_sq")).drop("_n")

@@ -155,7 +155,8 @@ def run_pagerank(spark: SparkSession, input_path: str, rounds: int, output_path:
     """Link rank over the crawled links for ``rounds`` rounds, written as ``(page,rank)`` lines.
 
     Returns (ranks, distinct source count).  Completed rounds are kept under the
-    shared work root, keyed by the arguments, so a rerun after a stop resumes.
+    shared work root by the input's files, their sizes and times, so a rerun over the same input
+    resumes after a stop and a changed input starts afresh.
     """
     checked = check_link_lines(read_lines(spark, input_path, partitions))
     quarantine_path = output_path.rstrip("/") + ".rejects"
@@ -164,7 +165,7 @@ def run_pagerank(spark: SparkSession, input_path: str, rounds: int, output_path:
     # Built and written once: the source count and every round read the same copy.
     adj = partition_links(link_adjacency(checked.filter(F.col("status") == "accepted")), partitions)
     n_sources = adj.select("src").distinct().count()
-    key = hashlib.sha1(f"{input_path}|{rounds}|{output_path}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(fs.fingerprint(spark, input_path).encode()).hexdigest()[:16]
     state = f"{work_root(spark)}/lodestar/link-rank-rounds/{key}"
     ranks = link_rank(spark, adj, rounds, state_dir=state, partitioned=True)
     write_pairs(ranks, output_path, "page", "rank")

@@ -53,14 +53,19 @@ def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(n_points, wssse) against the final centres."""
     pts, centers = fitted_centers(spark, tables_dir)
-    return assign(pts, centers).agg(F.count(F.lit(1)).alias("n_points"), F.sum("dist_sq").alias("wssse"))
+    return assign(pts, centers).agg(F.count(F.lit(1)).alias("n_points"), F.coalesce(F.sum("dist_sq"), F.lit(0.0)).alias("wssse"))
 
 
 def kmeans_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(k, wssse, n_empty) for k = 2..16, all fitted together in one pass per round."""
+    """(k, wssse, n_empty) for k = 2..16, all fitted together in one pass per round.
+
+    With fewer than k points every point is a centre; without points the cost is 0.
+    """
     pts = cut_lineage(points(spark, tables_dir))
     firsts = first_points(pts, max(K_RANGE))
-    inits = {k: firsts[:k] for k in K_RANGE if len(firsts) >= k}
+    if not firsts:
+        return spark.createDataFrame([(k, 0.0, 0) for k in K_RANGE], "k int, wssse double, n_empty int")
+    inits = {k: firsts[:k] for k in K_RANGE}
     centers = lloyd_many(pts, inits, FIT_ROUNDS)
     costs = cost_many(pts, centers).collect()
     rows = [(r["k"], float(r["wssse"]), len(centers[r["k"]]) - r["n_used"]) for r in costs]
@@ -76,6 +81,8 @@ def kmeans_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One mean squared distance per centre: at most k rows reach the driver, and
     # they come back as a literal lookup instead of a join on the point stream.
     spread = {r["cluster"]: r["ms"] for r in a.groupBy("cluster").agg(F.avg("dist_sq").alias("ms")).collect()}
+    if not spread:
+        return a.withColumn("ratio", F.lit(None).cast("double"))
     ms = F.create_map(*[x for c, v in sorted(spread.items()) for x in (F.lit(c), F.lit(float(v)))])[F.col("cluster")]
     return (a.withColumn("ms", ms)
             .filter(F.col("dist_sq") > F.lit(OUTLIER_RMS ** 2) * F.col("ms"))
@@ -86,13 +93,13 @@ def run_kmeans(spark: SparkSession, input_path: str, k: int, max_rounds: int, pa
                quarantine_path: str | None = None, dimensions: int | None = VECTOR_DIMENSIONS) -> DataFrame:
     """MLlib k-means over vector lines; (cluster, center, n_points, wssse) against the final centres.
 
-    ``dimensions=None`` takes the vector length from the first non-empty line.
+    ``dimensions=None`` takes the length that most lines have (the smaller one of two equally common).
     """
     lines = read_lines(spark, input_path, partitions)
     if dimensions is None:
-        first = (lines.filter(F.rtrim("line") != "").select(F.size(F.split(F.rtrim("line"), " ", -1)).alias("d"))
-                 .first())
-        dimensions = first["d"] if first else VECTOR_DIMENSIONS
+        common = (lines.filter(F.rtrim("line") != "").groupBy(F.size(F.split(F.rtrim("line"), " ", -1)).alias("d"))
+                  .count().orderBy(F.desc("count"), "d").first())
+        dimensions = common["d"] if common else VECTOR_DIMENSIONS
     checked = check_vector_lines(lines, dimensions)
     if quarantine_path:
         quarantine(checked, quarantine_path)
