@@ -120,8 +120,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     for _ in range(FILLS):
         plan = materialize(_next_fill(ranked, plan), "mix-plan")
     extra = ("size", "source_size", "target", "copies")
+    plan = plan.select("_source", "source_size", "target", F.col("whole").alias("_whole"), F.col("fills").alias("_fills"))
     return (_with_rank(docs.drop(*extra), seed).join(plan, "_source")
-            .withColumns({"size": F.col("_size"), "copies": (F.col("whole") + _taken().cast("int")).cast("int")})
+            .withColumns({"size": F.col("_size"), "copies": (F.col("_whole") + _taken("_fills").cast("int")).cast("int")})
             .select(*(c for c in docs.columns if c not in extra), *extra))
 
 
