@@ -74,7 +74,7 @@ def _with_rank(docs: DataFrame, seed: int) -> DataFrame:
 
 def _taken(fills: str = "fills") -> Column:
     """Whether a document is in the sample: its rank is low enough in a fill that it is small enough for."""
-    return F.exists(fills, lambda f: (F.col("_size") <= f["gap"]) & (F.col("_rank") <= f["cut"]))
+    return F.exists(fills, lambda f: (f["gap"] > 0) & (F.col("_size") <= f["gap"]) & (F.col("_rank") <= f["cut"]))
 
 
 def _next_fill(ranked: DataFrame, plan: DataFrame) -> DataFrame:
