@@ -62,27 +62,46 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 @lru_cache(maxsize=None)
-def band_plan(band: int, percent: int = SIMILARITY_PERCENT) -> tuple[int, int]:
-    """Blocks that the shingles of a band are spread over, and how many of the first :data:`BLOCKS` similar sets can spoil.
+def band_blocks(band: int) -> int:
+    """Blocks that the shingles of a band are spread over, of which a sketch keeps the first :data:`BLOCKS`.
 
     A band reaches from ``q ** band`` to ``q ** (band + 1)`` shingles, ``q`` being the largest ratio of
-    similar sets' sizes, and takes in the sets of the band below.
+    similar sets' sizes, and takes in the sets of the band below.  With about two shingles a block, similar
+    sets agree on the most blocks that are not empty.
     """
-    largest = ceil((100 / percent) ** (band + 1))
-    differences = 2 * largest * (100 - percent) // (100 + percent)
-    blocks = max(BLOCKS, differences + 1 + largest // 8)
+    largest = ceil((100 / SIMILARITY_PERCENT) ** (band + 1))
+    return BLOCKS if largest < 3.5 * BLOCKS else largest // 2
+
+
+@lru_cache(maxsize=100_000)
+def spoiled(size: int, blocks: int, filled: int) -> int:
+    """How many of its ``filled`` blocks a set of ``size`` shingles can have unlike a similar set's.
+
+    By the pigeonhole principle no more than the two sets have differences.  Where a sketch keeps only part of
+    the blocks, few differences reach those; the bound then holds but for a chance of :data:`MISS`.
+    """
+    gained = size * (100 - SIMILARITY_PERCENT) // SIMILARITY_PERCENT  # a similar superset's; the most differences there can be
     if blocks == BLOCKS:
-        return blocks, differences
-    chance, left, spoiled = 1 - (1 - 1 / blocks) ** differences, 1.0, -1
-    while left > MISS and spoiled < BLOCKS:
-        spoiled += 1
-        left -= comb(BLOCKS, spoiled) * chance**spoiled * (1 - chance) ** (BLOCKS - spoiled)
-    return blocks, spoiled
+        return min(gained, filled)
+    lost, swapped = size * (100 - SIMILARITY_PERCENT) / 100, size * (100 - SIMILARITY_PERCENT) / (100 + SIMILARITY_PERCENT)
+
+    def hit(shingles: float) -> float:
+        return 1 - (1 - 1 / blocks) ** shingles
+
+    def hit_own(shingles: float) -> float:
+        return min(1.0, hit(shingles) * BLOCKS / filled)
+
+    chance = max(hit(gained), hit_own(lost), 1 - (1 - hit_own(swapped / 2)) * (1 - hit(swapped / 2))) if filled else 1.0
+    left, most = 1.0, -1
+    while left > MISS and most < filled:
+        most += 1
+        left -= comb(filled, most) * chance**most * (1 - chance) ** (filled - most)
+    return min(most, gained)
 
 
 def sketch(hashes: np.ndarray, band: int) -> np.ndarray:
     """Join keys of a set in a band: the parity of every sketch block that has shingles, with its place."""
-    blocks, _ = band_plan(band)
+    blocks = band_blocks(band)
     block = (hashes % np.uint64(blocks)).astype(np.int64)
     kept = block < BLOCKS
     order = np.argsort(block[kept], kind="stable")
@@ -99,29 +118,26 @@ def size_band(size: int) -> int:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, number of shingles, ``set_id`` (a hash of the whole set) and keys in its own band and the next."""
+    """Per row: doc_id, number of shingles, ``set_id`` (a hash of the whole set), and for its own band and the next
+    its keys and on how many of them every similar set agrees."""
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, own, up = [], [], [], []
+            sizes, ids, keys, certain = [], [], ([], []), ([], [])
             for text in batch["text"]:
                 hashes = shingle_set(text.as_py())
                 sizes.append(len(hashes))
                 ids.append(xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63 if len(hashes) else None)
                 band = size_band(len(hashes)) if len(hashes) else 0
-                own.append(sketch(hashes, band))
-                up.append(sketch(hashes, band + 1))
+                for up in (0, 1):
+                    keys[up].append(sketch(hashes, band + up))
+                    filled = len(keys[up][-1])
+                    certain[up].append(filled - spoiled(len(hashes), band_blocks(band + up), filled))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(own, pa.list_(pa.int64())),
-                 pa.array(up, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_id", "own", "up"])
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *(pa.array(k, pa.list_(pa.int64())) for k in keys),
+                 *(pa.array(c, pa.int64()) for c in certain)],
+                names=["doc_id", "n_shingles", "set_id", "own", "up", "own_certain", "up_certain"])
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(sketches, "doc_id long, n_shingles long, set_id long, own array<long>, up array<long>"))
-
-
-def _spoiled(size: str, up: str | Column) -> Column:
-    """How many blocks similar sets can spoil, by a set's size and whether it is read in the next band."""
-    table = F.array(*(F.lit(band_plan(b)[1]) for b in range(110)))
-    band = F.floor(F.log(F.col(size)) / log(100 / SIMILARITY_PERCENT) + 1e-9).cast("int")
-    return F.get(table, band + (F.col(up) if isinstance(up, str) else up).cast("int"))
+            .mapInArrow(sketches, "doc_id long, n_shingles long, set_id long, own array<long>, up array<long>, own_certain long, up_certain long"))
 
 
 PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("key", pa.int64()), ("a_up", pa.bool_()), ("b_up", pa.bool_())])
@@ -194,12 +210,11 @@ def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     a, b = (sketches.select(*(F.col(c).alias(c if c == "set_id" else f"{side}_{c}") for c in sketches.columns)).withColumnRenamed("set_id", side)
             for side in "ab")
 
-    def agree(of_a: str, of_b: str, size: str, up: bool) -> Column:
-        return F.size(F.array_intersect(of_a, of_b)) >= F.greatest(
-            F.lit(1), F.greatest(F.size(of_a), F.size(of_b)) - _spoiled(size, F.lit(up)))
+    def agree(of_a: str, of_b: str, certain: str) -> Column:
+        return F.size(F.array_intersect(of_a, of_b)) >= F.greatest(F.lit(1), certain)
 
     return (pairs.join(a, "a").join(b, "b")
-            .where(agree("a_own", "b_own", "a_n_shingles", False) | agree("a_up", "b_own", "a_n_shingles", True) | agree("a_own", "b_up", "b_n_shingles", True))
+            .where(agree("a_own", "b_own", "a_own_certain") | agree("a_up", "b_own", "a_up_certain") | agree("a_own", "b_up", "b_up_certain"))
             .select("a", "b"))
 
 
@@ -254,22 +269,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = materialize(_sketches(docs), "sketches")
     known = rows.where("set_id is not null").groupBy("set_id")
     sets = materialize(known.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                                 F.first(F.size("own")).alias("own"), F.first(F.size("up")).alias("up")), "sets")
+                                 F.first("own_certain").alias("own"), F.first("up_certain").alias("up")), "sets")
     tagged = F.concat(F.transform("own", lambda k: F.struct(k.alias("key"), F.lit(False).alias("up"))),
                       F.transform("up", lambda k: F.struct(k.alias("key"), F.lit(True).alias("up"))))
-    sketches = known.agg(F.first("n_shingles").alias("n_shingles"), F.first("own").alias("own"), F.first("up").alias("up"))
+    sketches = known.agg(F.first("n_shingles").alias("n_shingles"), F.first("own").alias("own"), F.first("up").alias("up"),
+                         F.first("own_certain").alias("own_certain"), F.first("up_certain").alias("up_certain"))
     keys = (sketches.select("set_id", "n_shingles", F.inline(tagged)).repartition("key").sortWithinPartitions("key"))
     found = materialize(keys.mapInArrow(_pairs_of_rare_keys, "a long, b long, key long, a_up boolean, b_up boolean"), "shared-keys")
 
     common = found.where("b is null").select(F.col("a").alias("set_id"), "key", F.col("a_up").alias("read_up"))
     # blocks on which similar sets agree for certain, common ones not counted
+    band = F.explode(F.array(F.struct(F.lit(False).alias("read_up"), F.col("own").alias("all")), F.struct(F.lit(True).alias("read_up"), F.col("up").alias("all"))))
     certain = materialize(
-        sets.select("set_id", "n_shingles", F.explode(F.array(F.struct(F.lit(False).alias("read_up"), F.col("own").alias("blocks")),
-                                                              F.struct(F.lit(True).alias("read_up"), F.col("up").alias("blocks")))).alias("x"))
-        .select("set_id", "n_shingles", "x.*")
+        sets.select("set_id", band.alias("band")).select("set_id", "band.*")
         .join(common.groupBy("set_id", "read_up").agg(F.count("*").alias("common")), ["set_id", "read_up"], "left")
-        .select("set_id", "read_up", "common", (F.col("blocks") - F.coalesce("common", F.lit(0)) - _spoiled("n_shingles", "read_up")).alias("certain")),
-        "certain-blocks")
+        .select("set_id", "read_up", "common", (F.col("all") - F.coalesce("common", F.lit(0))).alias("certain")), "certain-blocks")
     of_a, of_b = (certain.select(F.col("set_id").alias(s), F.col("read_up").alias(f"{s}_up"), F.col("certain").alias(f"{s}_certain")) for s in "ab")
     pairs = materialize(found.where("b is not null").groupBy("a", "b", "a_up", "b_up").agg(F.count("*").alias("agree"))
                         .join(of_a, ["a", "a_up"]).join(of_b, ["b", "b_up"]).where("agree >= greatest(a_certain, b_certain)")
