@@ -33,8 +33,6 @@ REMOVED, GENERALISED = "removed", "generalised"
 KINDS = (*PATTERNS, REMOVED, GENERALISED)
 #: Words on either side of a mention that count as its context.
 CONTEXT_WORDS = 5
-#: Different contexts that a term must share with an entity to say anything.
-MIN_CONTEXTS = 3
 #: Shares of an entity's information from which a term is generalised and removed.
 DISCLOSES, IDENTIFIES = 0.95, 0.99
 WORD = r"\p{L}++"
@@ -84,35 +82,33 @@ def personal_spans(text: str = "text") -> Column:
 
 
 def _contexts(found: DataFrame) -> DataFrame:
-    """One row per mention of an entity: the entity, its context's hash and the context's distinct words."""
+    """One row per mention of an entity: the entity and the distinct words of its context."""
     mention = found.where(F.size("personal") > 0).select("text", F.explode("personal").alias("m"))
     near = 24 * CONTEXT_WORDS  # characters that hold the context unless its words are very long
     start, end = F.col("m.start"), F.col("m.end")
     before = F.regexp_extract_all(F.lower(F.substring("text", F.greatest(start - near, F.lit(0)) + 1, F.least(start, F.lit(near)))), F.lit(WORD), F.lit(0))
     after = F.regexp_extract_all(F.lower(F.substring("text", end + 1, F.lit(near))), F.lit(WORD), F.lit(0))
     words = F.concat(F.slice(F.reverse(before), 1, CONTEXT_WORDS), F.slice(after, 1, CONTEXT_WORDS))
-    return mention.select(F.lower("m.match").alias("entity"), words.alias("words")).select(
-        "entity", F.xxhash64("words").alias("context"), F.array_distinct("words").alias("words"))
+    return mention.select(F.lower("m.match").alias("entity"), F.array_distinct(words).alias("words"))
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
-    """Terms (term, removed) that disclose an entity of ``found`` (text, personal) to the degree set above."""
-    contexts = _contexts(found)
-    together = materialize(
-        contexts.select("entity", "context", F.explode("words").alias("term")).groupBy("entity", "term", "context").count()
-        .groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS), "terms-near-entities")
+    """Terms (term, removed) that disclose an entity of ``found`` (text, personal) to the degree set above.
+
+    One mention is enough, since most personal data occurs once: a term beside it that is as rare gives it away.
+    """
+    contexts = materialize(_contexts(found), "entity-contexts")
     words = found.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
-    # occurrences of the candidate terms in all texts; all other words count under null
-    counts = materialize(words.join(together.select("term", F.lit(True).alias("candidate")).distinct(), "term", "left")
-                         .groupBy(F.when(F.col("candidate"), F.col("term")).alias("term")).agg(F.count("*").alias("n")), "term-counts")
+    counts = materialize(words.groupBy("term").agg(F.count("*").alias("n")), "term-counts")
     total = counts.agg(F.sum("n")).first()[0] or 1
-    mentions = contexts.groupBy("entity").agg(F.count("*").alias("mentions"))
     information = -F.log(F.least(F.col("mentions") / total, F.lit(0.5)))
-    return (together.join(counts, "term").join(mentions, "entity")
-            .withColumn("share", 1 + F.log(F.least(F.col("together") / F.col("n"), F.lit(1.0))) / information)
-            .groupBy("term").agg(F.max("share").alias("share")).where(F.col("share") >= DISCLOSES)
-            .select("term", (F.col("share") >= IDENTIFIES).alias("removed")))
+    entities = contexts.groupBy("entity").agg(F.count("*").alias("mentions")).select("entity", information.alias("information"))
+    together = contexts.select("entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together"))
+    # a share is reached by terms up to a number of occurrences: the highest over all entities decides, so each term is joined once
+    most = lambda share: F.max(F.log("together") + (1 - share) * F.col("information"))
+    limits = together.join(entities, "entity").groupBy("term").agg(most(DISCLOSES).alias("disclosing"), most(IDENTIFIES).alias("identifying"))
+    return (limits.join(counts, "term").where(F.log("n") <= F.col("disclosing"))
+            .select("term", (F.log("n") <= F.col("identifying")).alias("removed")))
 
 
 def _term_spans(terms: str, kind: str) -> Column:

@@ -48,5 +48,13 @@ def test_terms_that_reveal_an_entity(spark):
     assert out[20]["text"] == rows[12][1] and out[20]["_t"] == "x"
 
 
+def test_entity_mentioned_once(spark):
+    """An invented name that stands only beside an address given once goes; words used elsewhere stay."""
+    rows = [(0, "she asks Quuxley at zed@host.example about the rain")] + [(i, "she asks at noon about the rain") for i in range(1, 40)]
+    out = {r["doc_id"]: r["text"] for r in sanitise(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert out[0] == "she asks  at [EMAIL] about the rain"
+    assert out[1] == rows[1][1]
+
+
 def test_no_rows(spark):
     assert find_disclosures(spark.createDataFrame([], SCHEMA)).collect() == []
