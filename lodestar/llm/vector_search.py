@@ -92,15 +92,15 @@ def search_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
             t = depth[stop]
             bound = (up[open_] @ lists[n - 1 - t] + down[open_] @ lists[t]).astype(np.int64)
         for i, q in enumerate(open_):
-            row = scores[i]
+            others = np.flatnonzero(ids[start:stop] != query_ids[q])
+            row = scores[i][others]
             if len(best[q]) >= k:
                 near = np.flatnonzero(row >= best[q][-1])
             elif len(row) > 4 * k:
-                near = np.flatnonzero(row >= np.partition(row, len(row) - k - 1)[len(row) - k - 1])
+                near = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k])
             else:
                 near = np.arange(len(row))
-            near = near[ids[start:stop][near] != query_ids[q]]
-            all_ids, all_scores = np.concatenate([best_ids[q], ids[start:stop][near]]), np.concatenate([best[q], row[near]])
+            all_ids, all_scores = np.concatenate([best_ids[q], ids[start:stop][others[near]]]), np.concatenate([best[q], row[near]])
             top = np.lexsort((all_ids, -all_scores))[:k]
             best_ids[q], best[q] = all_ids[top], all_scores[top]
             if stop < n and (len(top) < k or best[q][-1] <= bound[i]):

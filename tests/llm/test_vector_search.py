@@ -1,7 +1,9 @@
 import math
 import random
 
-from lodestar.llm.vector_search import quantise, top_inner_products
+import numpy as np
+
+from lodestar.llm.vector_search import quantise, search_block, top_inner_products
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -21,6 +23,14 @@ def test_matches_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_repeated_query_id_hides_no_neighbours():
+    """The query's id stands on the ten best rows of the block."""
+    ids = np.array([0] * 10 + list(range(1, 401)))
+    rows = np.array([500] * 10 + list(range(1, 401))).reshape(-1, 1)
+    [(_, found, scores)] = search_block(ids, rows, np.array([0]), np.array([[2]]), 3)
+    assert found.tolist() == [400, 399, 398] and scores.tolist() == [800, 798, 796]
+
+
 def test_few_or_no_candidates(spark):
     two = quantise(spark.createDataFrame([(0, [1.0]), (1, [2.0])], SCHEMA))
     assert [tuple(r) for r in top_inner_products(two.where("vec_id = 0"), two).collect()] == [(0, 1, 1, 64 * 128)]
