@@ -28,7 +28,7 @@ FORM_RATIO = 2
 #: Words looked up together, on average.
 TILE = 2048
 #: Words that a counting task holds before it hands on its counts.
-HELD_WORDS = 300_000
+HELD_WORDS = 100_000
 #: Latin-1 letters, A-Z in lower case; blanks for everything else.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 192 else 32 for c in range(256))
 
