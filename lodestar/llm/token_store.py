@@ -30,7 +30,7 @@ from lodestar.sources.tables import read_table
 BLOCK_IDS = 1 << 16
 END_OF_DOCUMENT = 2
 #: Pieces of text whose ids a tokenising task remembers before it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 #: Characters looked up in one go; a longer text is cut where tokens end.
 PORTION = 1_000_000
 ID = np.dtype("<u4")
@@ -49,12 +49,14 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
 
 
 class ByteTokens:
-    """Token ids of texts for byte-level byte-pair tokenizers, whose tokens never reach past the end of a word.
+    """Token ids of texts for byte-level byte-pair tokenizers, whose tokens hold letters, digits or marks, after one blank at most.
 
-    A text is cut where a word ends and white space begins; each distinct piece is tokenised once.
+    A text is cut where no token can reach across: before and after words of plain letters, and wherever a
+    word ends and white space begins.  Each distinct piece is tokenised once, many of them in one text of
+    lines, whose line breaks are tokens of their own.
     """
 
-    PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+    PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n.,;:!?]|\Z)|\n(?=[A-Za-z])|[ \n]*[^ \n]+|[ \n]+")
     WORD_END = re.compile(r"(?<=\S)[ \n]")
     #: White space that may form a token with the blanks around it, so that pieces do not stand alone.
     OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -62,10 +64,25 @@ class ByteTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.line_break, = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, ID).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _alone(self, text: str) -> bytes:
+        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remembers the ids of new pieces."""
+        lines = [p for p in pieces if "\n" not in p and p[:2] != "  " and p != " "]
+        parts = [lines[i:i + 1000] for i in range(0, len(lines), 1000)]
+        for some, found in zip(parts, self.tokenizer.encode_batch_fast(list(map("\n".join, parts)), add_special_tokens=False)):
+            ids = np.asarray(found.ids, ID)
+            ends = (ID.itemsize * np.flatnonzero(np.r_[ids, ID.type(self.line_break)] == self.line_break)).tolist()
+            if len(ends) != len(some):
+                raise ValueError("the tokenizer joins line breaks with what is beside them")
+            joined = ids.tobytes()
+            self.known.update(zip(some, map(joined.__getitem__, map(slice, [0, *(e + ID.itemsize for e in ends)], ends))))
+        for piece in set(pieces).difference(lines):
+            self.known[piece] = self._alone(piece)
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -75,14 +92,16 @@ class ByteTokens:
             portion = text[start:end.start()] if end else text[start:]
             start += len(portion)
             if self.OTHER_SPACE.search(portion):
-                found += self._encoded([portion])
+                found.append(self._alone(portion))
                 continue
             if len(self.known) > CACHED_PIECES:
                 self.known.clear()
             pieces = self.PIECE.findall(portion)
-            if new := list(set(pieces).difference(self.known)):
-                self.known.update(zip(new, self._encoded(new)))
-            found += map(self.known.__getitem__, pieces)
+            ids = list(map(self.known.get, pieces))
+            if None in ids:
+                self._learn(list({piece for piece, known in zip(pieces, ids) if known is None}))
+                ids = map(self.known.__getitem__, pieces)
+            found += ids
         return b"".join(found)
 
 
