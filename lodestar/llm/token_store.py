@@ -48,15 +48,29 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.stack([np.frombuffer(unpack(p), np.uint8) for p in planes], axis=1).ravel().view(ID)
 
 
+class _Symbols(dict):
+    """What byte-level tokenizers put in place of a character, for ``str.translate``."""
+
+    def __init__(self):
+        from tokenizers.pre_tokenizers import ByteLevel
+        super().__init__()
+        self.level = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = symbols = self.level.pre_tokenize_str(chr(code))[0][0]
+        return symbols
+
+
 class ByteTokens:
     """Token ids of texts for byte-level byte-pair tokenizers, whose tokens hold letters, digits or marks, after one blank at most.
 
     A text is cut where no token can reach across: before and after words of plain letters, and wherever a
-    word ends and white space begins.  Each distinct piece is tokenised once, many of them in one text of
-    lines, whose line breaks are tokens of their own.
+    word ends and white space begins.  Each distinct piece is tokenised once: words of plain letters by the
+    vocabulary alone, others many at a time as lines of one text, whose line breaks are tokens of their own.
     """
 
     PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n.,;:!?]|\Z)|\n(?=[A-Za-z])|[ \n]*[^ \n]+|[ \n]+")
+    PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
     WORD_END = re.compile(r"(?<=\S)[ \n]")
     #: White space that may form a token with the blanks around it, so that pieces do not stand alone.
     OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -64,6 +78,7 @@ class ByteTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.symbols = _Symbols()
         self.line_break, = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
@@ -72,6 +87,10 @@ class ByteTokens:
 
     def _learn(self, pieces: list[str]) -> None:
         """Remembers the ids of new pieces."""
+        plain, split = set(filter(self.PLAIN.fullmatch, pieces)), self.tokenizer.model.tokenize
+        for piece in plain:
+            self.known[piece] = np.array([token.id for token in split(piece.translate(self.symbols))], ID).tobytes()
+        pieces = [p for p in pieces if p not in plain]
         lines = [p for p in pieces if "\n" not in p and p[:2] != "  " and p != " "]
         parts = [lines[i:i + 1000] for i in range(0, len(lines), 1000)]
         for some, found in zip(parts, self.tokenizer.encode_batch_fast(list(map("\n".join, parts)), add_special_tokens=False)):
