@@ -56,3 +56,9 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds.  Callers pass only folders that they made themselves in the same run."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)

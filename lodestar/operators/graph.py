@@ -7,10 +7,10 @@ reliable checkpoint or a written round table) so plans do not grow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.session import cut_lineage, materialize
+from lodestar.session import bucketed, cut_lineage, materialize
 from lodestar.sources import versioned
 
 # Link-rank constants of the original job: damping 0.85, and 0.15 written as a literal
@@ -45,9 +45,8 @@ def link_rank_round(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def partition_links(adjacency: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition the links by source once and keep them for every round."""
-    adj = adjacency.repartition(partitions, "src") if partitions else adjacency.repartition("src")
-    return cut_lineage(adj)
+    """The links, written once by source, so that no round shuffles them again."""
+    return bucketed(adjacency, "src", partitions)
 
 
 def link_rank(spark: SparkSession, adjacency: DataFrame, rounds: int, state_dir: str | None = None,
@@ -96,58 +95,72 @@ def link_rank_until_stable(adjacency: DataFrame, tolerance: float = 1e-6, max_ro
     return ranks, max_rounds, False
 
 
-def normalized_pagerank(links: DataFrame, src: str = "src", dst: str = "dst", check_every: int = 12,
-                        relative_change: float = 1e-10, max_rounds: int = 3000,
-                        partitions: int | None = None, cut_every: int = 3) -> DataFrame:
-    """Textbook PageRank (teleport 0.15, dangling rank spread evenly), ranks summing to 1.
-
-    With dangling pages spread uniformly, the ranks are the normalised solution
-    of ``x = 0.15/n + 0.85 * sum(x(u)/deg(u))`` where dangling pages simply leak
-    (Langville and Meyer, "Deeper inside PageRank").  That system needs no
-    global sum per round, so rounds are plain joins and aggregations; the sum
-    is taken once at the end.  Pages nobody links to keep ``0.15/n`` for ever,
-    so their contributions are summed once and rounds only carry pages with
-    in-links: one co-partitioned join and one aggregation per round.
-    Convergence is geometric (factor 0.85); the loop stops when no page's value
-    changes by more than ``relative_change`` relative in a round.
+def _less_inflow(state: DataFrame, adjacency: DataFrame, value: str, out: str) -> DataFrame:
+    """Adds to ``state`` (page, ...) what is left of each page's ``value`` less 0.85 of what its in-links bring it."""
+    flow = (adjacency.join(state.select(F.col("page").alias("src"), value), "src").groupBy(F.col("dst").alias("page"))
+            .agg((F.lit(DAMPING) * F.sum(F.col(value) / F.col("out_degree"))).alias("_flow")))
+    return state.join(flow, "page", "left").withColumn(out, F.col(value) - F.coalesce("_flow", F.lit(0.0))).drop("_flow")
+
+
+def rank_weights(adjacency: DataFrame, pages: DataFrame, start: DataFrame | None = None, tolerance: float = 1e-9,
+                 max_rounds: int = 1000) -> tuple[DataFrame, int]:
+    """Solves ``w(v) = 1 + 0.85 * sum(w(u) / deg(u))`` over all ``pages``; returns (page, weight) and the rounds taken.
+
+    A round is one pass over the links.  The system is solved with BiCGSTAB (van der Vorst 1992), which
+    needs a quarter of the rounds that repeating the formula does, and keeps all its vectors as columns
+    of one table.  The formula is then applied until no weight moves by more than ``tolerance`` relative
+    to itself, which takes one round after a good solution and leads to the right one after a bad one.
+    ``start`` (page, weight) gives weights to begin with; pages without one begin at 1.
     """
-    adj = link_adjacency(links, src, dst)
-    pages = cut_lineage(adj.select(F.col("src").alias("page"))
-                        .union(adj.select(F.col("dst").alias("page"))).distinct())
-    n = pages.count()
-    if n == 0:
-        return pages.withColumn("rank", F.lit(None).cast("double"))
-    base = TELEPORT / n
-    linked = adj.select(F.col("dst").alias("page")).distinct()
-    fixed_src = adj.join(linked, adj["src"] == linked["page"], "left_anti")
-    fixed = cut_lineage(fixed_src.groupBy(F.col("dst").alias("page"))
-                        .agg(F.sum(F.lit(base) / F.col("out_degree")).alias("c")))
-    moving = partition_links(adj.join(linked, adj["src"] == linked["page"], "left_semi"), partitions)
-
-    def step(x: DataFrame) -> DataFrame:
-        flow = (moving.join(x, moving["src"] == x["page"])
-                .select(F.col("dst").alias("page"), (F.col("x") / F.col("out_degree")).alias("c")))
-        return (flow.unionByName(fixed).groupBy("page")
-                .agg((F.lit(base) + F.lit(DAMPING) * F.sum("c")).alias("x")))
-
-    x = cut_lineage(linked.withColumn("x", F.lit(base)))
-    done = 0
-    while done < max_rounds:
-        for i in range(check_every - 1):
-            x = step(x)
-            if (i + 1) % cut_every == 0:
-                x = cut_lineage(x)
-        x = cut_lineage(x)
-        nxt = cut_lineage(step(x).join(x.withColumnRenamed("x", "prev"), "page"))
-        done += check_every
-        change = nxt.agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0]
-        x = nxt.select("page", "x")
-        if change is None or change <= relative_change:
+    def total(**sums: Column) -> Row:
+        return state.agg(*(c.alias(name) for name, c in sums.items())).first()
+
+    x, r, shadow, p, v, s, t = map(F.col, ("weight", "r", "shadow", "p", "v", "s", "t"))
+    given = pages.withColumn("weight", F.lit(1.0)) if start is None else (
+        pages.join(start.select("page", "weight"), "page", "left").withColumn("weight", F.coalesce("weight", F.lit(1.0))))
+    state = cut_lineage(_less_inflow(given, adjacency, "weight", "v").select("page", "weight", (1 - v).alias("r"), (1 - v).alias("shadow"), (1 - v).alias("p")))
+    first = total(rho=F.sum(r * r), error=F.max(F.abs(r / x)))
+    rho, error, rounds = first["rho"], first["error"], 1
+    while error is not None and error > tolerance and rounds < max_rounds:
+        state = cut_lineage(_less_inflow(state, adjacency, "p", "v"))
+        along = total(a=F.sum(shadow * v))["a"]
+        if not along or not rho:
+            break  # the method cannot go on from here; the rounds below can
+        a = rho / along
+        state = cut_lineage(_less_inflow(state.withColumn("s", r - a * v), adjacency, "s", "t"))
+        rounds += 2
+        sums = total(ts=F.sum(t * s), tt=F.sum(t * t), rs=F.sum(shadow * s), rt=F.sum(shadow * t), error=F.max(F.abs(s / (x + a * p))))
+        w = sums["ts"] / sums["tt"] if sums["tt"] else 0.0
+        error, before, rho = sums["error"], rho, sums["rs"] - w * sums["rt"]
+        beta = rho / before * a / w if w else 0.0
+        state = state.select("page", (x + a * p + w * s).alias("weight"), (s - w * t).alias("r"), "shadow",
+                             (s - w * t + beta * (p - w * v)).alias("p"))
+        if not w:
             break
-    unlinked = pages.join(linked, "page", "left_anti").withColumn("x", F.lit(base))
-    every = x.unionByName(unlinked)
-    total = every.agg(F.sum("x")).first()[0]
-    return every.select("page", (F.col("x") / F.lit(total)).alias("rank"))
+    state = state.select("page", "weight")
+    while rounds < max_rounds:
+        state = cut_lineage(_less_inflow(state, adjacency, "weight", "v").select("page", (1 + x - v).alias("weight"), F.abs((1 - v) / (1 + x - v)).alias("moved")))
+        rounds += 1
+        moved = total(moved=F.max("moved"))["moved"]
+        state = state.drop("moved")
+        if moved is None or moved <= tolerance:
+            return state, rounds
+    raise RuntimeError(f"link ranks did not settle in {max_rounds} rounds")
+
+
+def normalized_pagerank(links: DataFrame, src: str = "src", dst: str = "dst", start: DataFrame | None = None,
+                        partitions: int | None = None) -> DataFrame:
+    """Textbook PageRank (teleport 0.15, dangling rank spread evenly): (page, rank, weight), ranks summing to 1.
+
+    With dangling pages spread uniformly, the ranks are the normalised solution of a system in which
+    dangling pages simply leak (Langville and Meyer, "Deeper inside PageRank"); see :func:`rank_weights`.
+    Its weights do not depend on the number of pages, so those of an earlier crawl are a good ``start``.
+    """
+    adj = partition_links(link_adjacency(links, src, dst), partitions)
+    pages = adj.select(F.col("src").alias("page")).union(adj.select(F.col("dst").alias("page"))).distinct()
+    weights, _ = rank_weights(adj, pages, start)
+    total = weights.agg(F.sum("weight")).first()[0]
+    return weights.select("page", (F.col("weight") / F.lit(total)).alias("rank"), "weight")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",

@@ -13,6 +13,7 @@ from lodestar.operators.text import (grep, grep_any, number_sorted, sort_lines,
                                      tokenize, word_count)
 from lodestar.operators.sketches import heavy_hitters
 from lodestar.operators.topk import top_k
+from lodestar.operators.word_index import read_word_index, write_word_index
 from lodestar.plans.sql import duck_hour, duck_tokens
 from lodestar.session import new_work_dir
 from lodestar.sources.tables import read_table, table_path
@@ -171,6 +172,25 @@ WORD_LINE_FREQUENCY_SQL = (f"SELECT word, count(DISTINCT line_id)::BIGINT AS n_l
                            "FROM corpus_lines WHERE line IS NOT NULL)) GROUP BY word")
 
 
+def run_word_index(spark: SparkSession, input_path: str, output_path: str, partitions: int | None = None) -> DataFrame:
+    """Index every word of the lines in the new folder ``output_path``; returns (word, line_id, positions)."""
+    lines = read_lines(spark, input_path)
+    if "line_id" not in lines.columns:
+        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    write_word_index(distinct_lines(lines.filter(F.col("line").isNotNull())), output_path, partitions=partitions)
+    return read_word_index(spark, output_path)
+
+
+def word_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored word index of the corpus: where in which line each word stands."""
+    return run_word_index(spark, table_path(tables_dir, "corpus_lines"), new_work_dir(spark, "word-index"))
+
+
+WORD_INDEX_SQL = (f"SELECT word, line_id, list(pos::INT ORDER BY pos) AS positions FROM (SELECT line_id, unnest({duck_tokens()}) AS word, "
+                  f"generate_subscripts({duck_tokens()}, 1) AS pos FROM (SELECT DISTINCT line_id, line FROM corpus_lines "
+                  "WHERE line IS NOT NULL)) GROUP BY word, line_id")
+
+
 def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: rows, distinct ids, null, empty and blank lines, tokens, longest line, time range."""
     c = corpus(spark, tables_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,19 @@ from lodestar.functions.text import host_of
 from lodestar.operators.graph import (connected_components, link_adjacency, link_rank,
                                       link_rank_until_stable, normalized_pagerank, partition_links)
 from lodestar.operators.topk import top_k
-from lodestar.session import new_work_dir, work_root
+from lodestar.operators.triangles import triangle_counts
+from lodestar.session import materialize, new_work_dir, work_root
 from lodestar.sources.landing import (check_edge_lines, check_link_lines, parse_edge_lines, parse_link_lines,
                                       parse_rating_lines, quarantine)
+from lodestar.sources import versioned
+from lodestar.sources.readers import read_edges
 from lodestar.sources.tables import read_table, table_path
 from lodestar.sources.text_io import read_lines, write_pairs
 
 RANK_ROUNDS = 10
 TOP_PAGES = 100
+#: Links crawled from here on are new to the saved ranks.
+NEW_CRAWL = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 # Rating-graph node ids: users keep their id, items are shifted above every possible user id.
 ITEM_OFFSET = 1 << 33
 
@@ -99,6 +105,16 @@ def vertex_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("vertex", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"), "n_lines"))
 
 
+def run_triangles(spark: SparkSession, input_path: str, partitions: int | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Triangles and clustering of every vertex of an edge list; rejected lines are written aside."""
+    return triangle_counts(read_edges(spark, input_path, partitions, quarantine_path), partitions=partitions)
+
+
+def triangle_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(vertex, n_neighbours, n_triangles, clustering) of the edge export."""
+    return run_triangles(spark, table_path(tables_dir, "edge_lines"), quarantine_path=new_work_dir(spark, "edge-rejects"))
+
+
 _EDGE_CTES = ("acc AS (SELECT line_id, f[1]::BIGINT AS src, f[2]::BIGINT AS dst FROM (SELECT line_id, "
               "string_split_regex(regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]+$', ''), '[ \\t\\n\\x0B\\f\\r]+') AS f "
               "FROM edge_lines WHERE line IS NOT NULL AND line <> '' AND NOT starts_with(line, '#')) "
@@ -116,6 +132,15 @@ VERTEX_DEGREE_SQL = (
     "SELECT t.vertex, coalesce(nb.degree, 0)::BIGINT AS degree, t.n_lines::BIGINT AS n_lines FROM touch t "
     "LEFT JOIN nb ON nb.v = t.vertex")
 
+TRIANGLE_COUNT_SQL = (
+    f"WITH {_EDGE_CTES}, v AS (SELECT src AS vertex FROM acc UNION SELECT dst FROM acc), "
+    "nb AS (SELECT src AS a, dst AS b FROM acc WHERE src <> dst UNION SELECT dst, src FROM acc WHERE src <> dst), "
+    "deg AS (SELECT a, count(*) AS n FROM nb GROUP BY a), "
+    "tri AS (SELECT x.a, count(*) AS t FROM nb x JOIN nb y ON x.a = y.a AND x.b < y.b JOIN nb z ON z.a = x.b AND z.b = y.b GROUP BY x.a) "
+    "SELECT vertex, coalesce(n, 0)::BIGINT AS n_neighbours, coalesce(t, 0)::BIGINT AS n_triangles, "
+    "CASE WHEN n >= 2 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering "
+    "FROM v LEFT JOIN deg ON deg.a = vertex LEFT JOIN tri ON tri.a = vertex")
+
 
 # ---- crawled links ---------------------------------------------------------------
 
@@ -197,6 +222,32 @@ def pagerank_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalized_pagerank(links(spark, tables_dir)).select("page", "rank")
 
 
+def refresh_link_ranks(links: DataFrame, state: str) -> DataFrame:
+    """Brings the link ranks saved under ``state`` up to date with ``links`` (src, dst), all links crawled so far.
+
+    The saved ranks are where the computation starts, so it ends after a few rounds if hardly anything
+    changed; the result does not depend on them.  The new ranks take the place of the saved ones.  Returns
+    (page, rank_before, rank_after) for every page of either.
+    """
+    spark = links.sparkSession
+    saved = versioned.read_latest(spark, state, "ranks")
+    versioned.commit_version(spark, state, {"ranks": normalized_pagerank(links, start=saved)})
+    now = versioned.read_latest(spark, state, "ranks").select("page", F.col("rank").alias("rank_after"))
+    if saved is None:
+        return now.select("page", F.lit(None).cast("double").alias("rank_before"), "rank_after")
+    return saved.select("page", F.col("rank").alias("rank_before")).join(now, "page", "full_outer").select("page", "rank_before", "rank_after")
+
+
+def link_rank_refresh_job(spark: SparkSession, tables_dir: str, since: dt.datetime = NEW_CRAWL) -> DataFrame:
+    """Saves the normalised ranks of the links crawled before ``since``, then takes in the later ones."""
+    checked = check_link_lines(read_table(spark, tables_dir, "link_lines"))
+    quarantine(checked, new_work_dir(spark, "link-rejects"))
+    crawled = materialize(checked.filter(F.col("status") == "accepted").select("src", "dst", "crawled_at"), "crawled-links")
+    state = new_work_dir(spark, "link-ranks")
+    refresh_link_ranks(crawled.filter(F.col("crawled_at") < F.lit(since)), state)
+    return refresh_link_ranks(crawled, state)
+
+
 def distinct_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links(spark, tables_dir).select("src", "dst").distinct()
 

@@ -87,19 +87,13 @@ def count_at_most(df: DataFrame, bound: int) -> int:
 def checked_small(df: DataFrame, bound: int, what: str) -> DataFrame:
     """Return ``df`` marked for broadcast after proving it has at most ``bound`` rows.
 
-    Raises ``ValueError`` beyond the bound; callers that have a shuffle plan for
-    larger inputs use :func:`broadcast_if_small` instead.
+    Raises ``ValueError`` beyond the bound.
     """
     if count_at_most(df, bound) > bound:
         raise ValueError(f"{what} has more than {bound} rows")
     return F.broadcast(df)
 
 
-def broadcast_if_small(df: DataFrame, bound: int) -> DataFrame:
-    """Broadcast hint when ``df`` has at most ``bound`` rows; otherwise the plain (shuffled) side."""
-    return F.broadcast(df) if count_at_most(df, bound) <= bound else df
-
-
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet under the shared work root and read it back: one job, a short
     lineage, and a copy that survives the loss of any executor.  Partitioning is not kept;
@@ -107,3 +101,19 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def bucketed(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Write ``df`` once, hashed by ``key``, so that later joins and groupings on ``key`` read it without a shuffle.
+
+    Partitioning survives neither a checkpoint nor a plain Parquet copy; a bucketed table records it.
+    The table's name is only needed to say so and is dropped again; the files stay.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_work_dir(spark, "bucketed")
+    name = "lodestar_" + path.rsplit("-", 1)[1]
+    (df.repartition(n, key).write.bucketBy(n, key).option("path", path).format("parquet").saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table

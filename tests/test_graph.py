@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
-from lodestar.operators.graph import (connected_components, link_adjacency, link_rank, link_rank_until_stable,
-                                      normalized_pagerank)
+from pyspark.sql import functions as F
+
+from lodestar.operators.graph import (connected_components, link_adjacency, link_rank, link_rank_round,
+                                      link_rank_until_stable, normalized_pagerank, partition_links, rank_weights)
 from lodestar.sources import versioned
 
 
@@ -97,3 +99,45 @@ def test_summary_counts_vertices_and_components(spark):
     r = component_summary(connected_components(e)).first()
     assert (r.n_vertices, r.n_components) == (6, 2)
     assert source_count(edges(spark, [("a", "b"), ("a", "c"), ("b", "d")], "string")) == 2
+
+
+def test_saved_weights_are_a_start_for_later_links(spark):
+    """Invented crawl: a few new links after 900 old ones."""
+    rng = np.random.default_rng(3)
+    pairs = [(f"p{a}", f"p{int(b)}") for a, b in zip(rng.integers(0, 200, 900), rng.exponential(30, 900))]
+    old, every = edges(spark, pairs, "string"), edges(spark, pairs + [("p1", "new"), ("new", "p3")], "string")
+    adjacency = partition_links(link_adjacency(every))
+    pages = every.select("src").union(every.select("dst")).distinct().toDF("page")
+    full, rounds = rank_weights(adjacency, pages)
+    resumed, _ = rank_weights(adjacency, pages, start=normalized_pagerank(old))
+    _, unchanged = rank_weights(adjacency, pages, start=full)
+    assert unchanged <= 4 < rounds < 60
+    exact = {r.page: r.weight for r in full.collect()}
+    assert {r.page: r.weight for r in resumed.collect()} == pytest.approx(exact, rel=1e-7)
+
+
+def test_refreshed_ranks_do_not_depend_on_the_saved_ones(spark, tmp_dir):
+    from lodestar.plans.graphs import refresh_link_ranks
+    old, every = [("a", "b"), ("b", "c"), ("c", "a"), ("b", "b")], [("a", "b"), ("b", "c"), ("c", "d"), ("e", "a")]
+    first = {r.page: (r.rank_before, r.rank_after) for r in refresh_link_ranks(edges(spark, old, "string"), tmp_dir).collect()}
+    assert all(before is None for before, _ in first.values())
+    then = {r.page: (r.rank_before, r.rank_after) for r in refresh_link_ranks(edges(spark, every, "string"), tmp_dir).collect()}
+    full = {r.page: r.rank for r in normalized_pagerank(edges(spark, every, "string")).collect()}
+    assert {p: after for p, (_, after) in then.items() if after is not None} == pytest.approx(full, rel=1e-7)
+    assert {p: before for p, (before, _) in then.items() if before is not None} == pytest.approx({p: r for p, (_, r) in first.items()})
+    again = refresh_link_ranks(edges(spark, every, "string"), tmp_dir).collect()
+    assert all(r.rank_before == pytest.approx(r.rank_after, rel=1e-7) for r in again)
+
+
+def test_rounds_do_not_shuffle_the_links(spark):
+    links = edges(spark, [(i, i * 7 % 50) for i in range(200)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        adjacency = partition_links(link_adjacency(links))
+        ranks = link_rank_round(adjacency, spark.range(50).select(F.col("id").alias("page"), F.lit(1.0).alias("rank")))
+        plan = ranks._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    of_links = plan[plan.index("SortMergeJoin"):]
+    assert "Bucketed: true" in of_links and of_links.count("Exchange") == 1  # that of the ranks
