@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.session import bucketed, cut_lineage, materialize
+from lodestar.session import WorkTable, bucketed, cut_lineage
 from lodestar.sources import versioned
 
 # Link-rank constants of the original job: damping 0.85, and 0.15 written as a literal
@@ -178,10 +178,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull())
     vertices = e.select(F.col("a").alias("id")).union(e.select(F.col("b").alias("id"))).distinct()
-    g = materialize(e.filter(F.col("a") != F.col("b"))
-                    .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(),
-                    "components-round")
+    state = WorkTable(e.filter(F.col("a") != F.col("b"))
+                      .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "components-round")
     for _ in range(max_rounds):
+        g = state.rows
         # Large star: every neighbour above u is linked to u's smallest neighbour (or u).
         low = g.groupBy("hi").agg(F.min("lo").alias("m"))
         # Duplicate edges from this step are removed by the small star's distinct below.
@@ -191,7 +191,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         low = g.groupBy("hi").agg(F.min("lo").alias("m"))
         moved = (g.join(low, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
                  .filter(F.col("hi") != F.col("lo")))
-        g = materialize(moved.union(low.select("hi", F.col("m").alias("lo"))).distinct(), "components-round")
+        state.replace(moved.union(low.select("hi", F.col("m").alias("lo"))).distinct())
+        g = state.rows
         if _is_star_forest(g):
             break
     else:

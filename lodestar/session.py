@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar import fs
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -97,10 +99,23 @@ def checked_small(df: DataFrame, bound: int, what: str) -> DataFrame:
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet under the shared work root and read it back: one job, a short
     lineage, and a copy that survives the loss of any executor.  Partitioning is not kept;
-    use :func:`cut_lineage` where a later join relies on it."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    use :func:`bucketed` where later joins rely on it."""
+    return WorkTable(df, name).rows
+
+
+class WorkTable:
+    """A table written like by :func:`materialize` that a loop replaces by the next round's."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self.path = new_work_dir(df.sparkSession, name)
+        df.write.parquet(self.path)
+        self.rows = df.sparkSession.read.parquet(self.path)
+
+    def replace(self, df: DataFrame) -> None:
+        """Write ``df``, which may read this table, and delete the files that it takes the place of."""
+        old, name = self.path, self.path.rsplit("/", 1)[1].rsplit("-", 1)[0]
+        self.__init__(df, name)
+        fs.delete(df.sparkSession, old)
 
 
 def bucketed(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
