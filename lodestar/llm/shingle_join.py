@@ -8,9 +8,13 @@ on many blocks.  Blocks are join keys; the number of blocks on which a pair agre
 candidates, and what remains is verified on the whole sets.
 
 Blocks that very many sets share - from a passage that is everywhere, or a text with thousands of
-edited copies - are not paired up.  Most of their sets have enough rare blocks to find every
-partner through those.  The others are compared with a few central members first, and further
-only as long as a shared block still joins unconnected sets.
+edited copies - are not paired up.  Most of their sets have enough rare blocks to find every partner
+through those; the others are only noted as belonging together.
+
+Sets that may be similar, directly or by a chain, form clusters.  Tasks compare the members of a
+cluster by sketch and then as whole sets, leave out pairs that a chain of links joins already, and
+hand on the links that joined something: fewer than there are sets.  Large clusters are dealt over
+tasks in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -23,9 +27,10 @@ from math import ceil, comb, floor, log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.llm.common import block_pairs
 from lodestar.operators.graph import connected_components
 from lodestar.session import materialize
 from lodestar.sources.tables import read_table
@@ -36,6 +41,8 @@ SIMILARITY_PERCENT = 80
 BLOCKS = 64
 #: Sets that share a block, beyond which it counts as common.
 COMMON = 32
+#: Sets and shingles that a task compares at once, on average.
+TILE_SETS, TILE_SHINGLES = 1024, 2_000_000
 #: Chance that similar sets spoil more of their blocks than allowed for.
 MISS = 1e-12
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -99,18 +106,18 @@ def spoiled(size: int, blocks: int, filled: int) -> int:
     return min(most, gained)
 
 
-def sketch(hashes: np.ndarray, band: int) -> np.ndarray:
-    """Join keys of a set in a band: the parity of every sketch block that has shingles, with its place."""
+def block_parities(hashes: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of a set's sketch in a band that have shingles, and the parity of each, mixed with its place."""
     blocks = band_blocks(band)
     block = (hashes % np.uint64(blocks)).astype(np.int64)
     kept = block < BLOCKS
     order = np.argsort(block[kept], kind="stable")
     block, hashes = block[kept][order], hashes[kept][order]
     if not len(block):
-        return np.empty(0, np.int64)
+        return block, np.empty(0, np.int64)
     starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
     parity = np.bitwise_xor.reduceat(_mixed(hashes), starts)
-    return _mixed(parity * MIX + (block[starts] + BLOCKS * band).astype(np.uint64)).view(np.int64)
+    return block[starts], _mixed(parity * MIX + (block[starts] + BLOCKS * band).astype(np.uint64)).view(np.int64)
 
 
 def size_band(size: int) -> int:
@@ -118,7 +125,7 @@ def size_band(size: int) -> int:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, number of shingles, ``set_id`` (a hash of the whole set), and for its own band and the next
+    """Per row: doc_id, a hash of the text, number of shingles, ``set_id`` (a hash of the whole set), and for its own band and the next
     its keys and on how many of them every similar set agrees."""
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,15 +136,15 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 ids.append(xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63 if len(hashes) else None)
                 band = size_band(len(hashes)) if len(hashes) else 0
                 for up in (0, 1):
-                    keys[up].append(sketch(hashes, band + up))
+                    keys[up].append(block_parities(hashes, band + up)[1])
                     filled = len(keys[up][-1])
                     certain[up].append(filled - spoiled(len(hashes), band_blocks(band + up), filled))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *(pa.array(k, pa.list_(pa.int64())) for k in keys),
+                [batch["doc_id"], batch["hash"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *(pa.array(k, pa.list_(pa.int64())) for k in keys),
                  *(pa.array(c, pa.int64()) for c in certain)],
-                names=["doc_id", "n_shingles", "set_id", "own", "up", "own_certain", "up_certain"])
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(sketches, "doc_id long, n_shingles long, set_id long, own array<long>, up array<long>, own_certain long, up_certain long"))
+                names=["doc_id", "text", "n_shingles", "set_id", "own", "up", "own_certain", "up_certain"])
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("hash"))
+            .mapInArrow(sketches, "doc_id long, text long, n_shingles long, set_id long, own array<long>, up array<long>, own_certain long, up_certain long"))
 
 
 PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("key", pa.int64()), ("a_up", pa.bool_()), ("b_up", pa.bool_())])
@@ -182,78 +189,77 @@ def _pairs_of_rare_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield out(rows)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those ``pairs`` (a, b) of set ids whose whole sets reach the similarity.
-
-    Only texts of sets in some pair are read again, one document each.
-    """
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-                         .join(sets, "set_id").select("set_id", F.col("doc_id").alias("_doc")), "wanted-sets")
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(t.as_py()).view(np.int64) for t in batch["text"]]
-            same = [xxhash.xxh3_64_intdigest(f.tobytes()) - 2**63 == s for f, s in zip(found, batch["set_id"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(found, pa.list_(pa.int64()))],
-                                             names=["set_id", "hashes"]).filter(pa.array(same, pa.bool_()))
-
-    whole = (docs.join(wanted, F.col("doc_id").cast("long").eqNullSafe(F.col("_doc"))).select("set_id", "text")
-             .mapInArrow(hashes, "set_id long, hashes array<long>").dropDuplicates(["set_id"]))
-    a, b = (whole.withColumnsRenamed({"set_id": side, "hashes": f"{side}_set"}) for side in "ab")
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    either = F.size("a_set") + F.size("b_set") - both
-    return pairs.join(a, "a").join(b, "b").where(100 * both >= SIMILARITY_PERCENT * either).select("a", "b")
-
-
-def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Those ``pairs`` whose sketches agree on as many blocks as similar sets cannot help to."""
-    a, b = (sketches.select(*(F.col(c).alias(c if c == "set_id" else f"{side}_{c}") for c in sketches.columns)).withColumnRenamed("set_id", side)
-            for side in "ab")
-
-    def agree(of_a: str, of_b: str, certain: str) -> Column:
-        return F.size(F.array_intersect(of_a, of_b)) >= F.greatest(F.lit(1), certain)
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= SIMILARITY_PERCENT * (len(a) + len(b) - both)
 
-    return (pairs.join(a, "a").join(b, "b")
-            .where(agree("a_own", "b_own", "a_own_certain") | agree("a_up", "b_own", "a_up_certain") | agree("a_own", "b_up", "b_up_certain"))
-            .select("a", "b"))
 
+def joining_links(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar ``sets`` that together join all that are similar, directly or by a chain.
 
-def _links_of_common_keys(members: DataFrame, links: DataFrame, sketches: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds to ``links`` what joins the sets of ``members`` (key, set_id) that share a common key.
-
-    The sets of a key are ranked by how much they share with others, so an original comes before its
-    edited copies.  Each round compares the next few of them, and in later rounds ever more, with those
-    below them that no chain of links joins to them yet; it ends when no such pair is left.
+    With different numbers in ``side``, only pairs of different sides are looked at.
     """
-    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    central = members.join(sizes, "key").groupBy("set_id").agg(F.sum("size").alias("shared"))
-    place = Window.partitionBy("key").orderBy(F.desc("shared"), "set_id")
-    now = materialize(members.join(central, "set_id").join(sets.select("set_id", "n_shingles"), "set_id")
-                      .withColumn("place", F.row_number().over(place)).drop("shared"), "common-keys")
-    longest = now.agg(F.max("place")).first()[0] or 0
-    if longest < 2:
-        return links
-    sketches = materialize(sketches.join(now.select("set_id").distinct(), "set_id"), "common-sketches")
-    start, width = 1, 4
-    while start < longest:
-        labels = connected_components(links, "a", "b").withColumnsRenamed({"id": "set_id", "component": "label"})
-        labelled = now.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-        split = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
-        labelled = materialize(labelled.join(split, "key"), "unjoined-keys")
-        centre = labelled.where(F.col("place").between(start, start + width - 1)).select(
-            "key", F.col("set_id").alias("c"), F.col("label").alias("c_label"), F.col("place").alias("c_place"), F.col("n_shingles").alias("c_size"))
-        pairs = (labelled.join(centre, "key").where("place > c_place and label <> c_label")
-                 .where(100 * F.least("n_shingles", "c_size") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "c_size"))
-                 .select(F.least("set_id", "c").alias("a"), F.greatest("set_id", "c").alias("b")).distinct())
-        pairs = materialize(_plausible(pairs, sketches), "pairs")
-        if not pairs.isEmpty():
-            links = materialize(links.unionByName(_verified(pairs, docs, sets)), "links")
-        now = labelled.drop("label")  # keys whose sets are all joined need no further round
-        longest = now.agg(F.max("place")).first()[0] or 0
-        start, width = start + width, 8 * width
+    root, links = list(range(len(sets))), []
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    across = len(set(side.tolist())) > 1
+    sizes = np.array(list(map(len, sets)))
+    bands = np.array(list(map(size_band, sizes.tolist())))
+    for band in np.unique(bands).tolist():
+        near = np.flatnonzero((bands == band) | (bands == band - 1))  # in ascending order
+        prints, certain = np.zeros((len(near), BLOCKS), np.int64), np.empty(len(near), np.int64)
+        for row, i in enumerate(near.tolist()):
+            at, parities = block_parities(sets[i], band)
+            prints[row, at] = parities
+            certain[row] = len(at) - spoiled(len(sets[i]), band_blocks(band), len(at))
+        for row in np.flatnonzero(bands[near] == band).tolist():
+            i = int(near[row])
+            other = (bands[near] < band) | (near > i)
+            if across:
+                other &= side[near] != side[i]
+            other &= SIMILARITY_PERCENT * np.maximum(sizes[near], sizes[i]) <= 100 * np.minimum(sizes[near], sizes[i])
+            rows = np.flatnonzero(other)
+            agree = ((prints[rows] == prints[row]) & (prints[row] != 0)).sum(axis=1)
+            for j in near[rows[agree >= np.maximum(certain[rows], certain[row])]].tolist():
+                if top(i) != top(j) and similar(sets[i], sets[j]):
+                    root[top(i)] = top(j)
+                    links.append((i, j))
     return links
 
 
+def _links_of_tile(tile: pa.Table) -> pa.Table:
+    """The links within the clusters, or pairs of their blocks, that a tile holds."""
+    members: dict[tuple, dict[int, tuple[np.ndarray, int]]] = {}
+    for cluster, low, high, set_id, own, text in zip(*(tile[c] for c in ("cluster", "low", "high", "set_id", "own", "text"))):
+        members.setdefault((cluster.as_py(), low.as_py(), high.as_py()), {})[set_id.as_py()] = shingle_set(text.as_py()), own.as_py()
+    a, b = [], []
+    for found in members.values():
+        ids = list(found)
+        links = joining_links([hashes for hashes, _ in found.values()], np.array([own for _, own in found.values()]))
+        a += [ids[i] for i, _ in links]
+        b += [ids[j] for _, j in links]
+    return pa.Table.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _links_within(clusters: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar sets of ``clusters`` (set_id, cluster); one text of each set is read again."""
+    members = clusters.join(sets.select("set_id", "n_shingles", "first"), "set_id")
+    large = materialize(members.groupBy("cluster").agg(F.greatest(F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).alias("blocks"))
+                        .where("blocks > 1"), "large-clusters")
+    wanted = materialize(members.join(large, "cluster", "left").na.fill(1, ["blocks"])
+                         .withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")), "members")
+    tiles = wanted.agg(F.ceil(F.sum(F.col("n_shingles") * F.col("blocks")) / TILE_SHINGLES)).first()[0] or 1
+    texts = (docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text")).alias("first"), "text")
+             .join(wanted, "first").dropDuplicates(["set_id"]))
+    placed = (texts.select("cluster", "set_id", "own", "text", F.inline(block_pairs(F.col("own"), F.col("blocks"))))
+              .withColumn("tile", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(max(tiles, 1)))))
+    return placed.groupBy("tile").applyInArrow(_links_of_tile, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups ``docs`` (doc_id, text) whose five-word shingles are at least 80 % alike, directly or by a chain of such links.
 
@@ -268,12 +274,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     rows = materialize(_sketches(docs), "sketches")
     known = rows.where("set_id is not null").groupBy("set_id")
-    sets = materialize(known.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+    sets = materialize(known.agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text")).alias("first"), F.first("n_shingles").alias("n_shingles"),
                                  F.first("own_certain").alias("own"), F.first("up_certain").alias("up")), "sets")
     tagged = F.concat(F.transform("own", lambda k: F.struct(k.alias("key"), F.lit(False).alias("up"))),
                       F.transform("up", lambda k: F.struct(k.alias("key"), F.lit(True).alias("up"))))
-    sketches = known.agg(F.first("n_shingles").alias("n_shingles"), F.first("own").alias("own"), F.first("up").alias("up"),
-                         F.first("own_certain").alias("own_certain"), F.first("up_certain").alias("up_certain"))
+    sketches = known.agg(F.first("n_shingles").alias("n_shingles"), F.first("own").alias("own"), F.first("up").alias("up"))
     keys = (sketches.select("set_id", "n_shingles", F.inline(tagged)).repartition("key").sortWithinPartitions("key"))
     found = materialize(keys.mapInArrow(_pairs_of_rare_keys, "a long, b long, key long, a_up boolean, b_up boolean"), "shared-keys")
 
@@ -285,12 +290,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(common.groupBy("set_id", "read_up").agg(F.count("*").alias("common")), ["set_id", "read_up"], "left")
         .select("set_id", "read_up", "common", (F.col("all") - F.coalesce("common", F.lit(0))).alias("certain")), "certain-blocks")
     of_a, of_b = (certain.select(F.col("set_id").alias(s), F.col("read_up").alias(f"{s}_up"), F.col("certain").alias(f"{s}_certain")) for s in "ab")
-    pairs = materialize(found.where("b is not null").groupBy("a", "b", "a_up", "b_up").agg(F.count("*").alias("agree"))
-                        .join(of_a, ["a", "a_up"]).join(of_b, ["b", "b_up"]).where("agree >= greatest(a_certain, b_certain)")
-                        .select("a", "b").distinct(), "pairs")
-    links = materialize(_verified(pairs, docs, sets), "links")
-    open_ = common.join(certain.where("common > 0 and certain <= 0").select("set_id", "read_up"), ["set_id", "read_up"])
-    links = _links_of_common_keys(open_.select("key", "set_id"), links, sketches, docs, sets)
+    pairs = (found.where("b is not null").groupBy("a", "b", "a_up", "b_up").agg(F.count("*").alias("agree"))
+             .join(of_a, ["a", "a_up"]).join(of_b, ["b", "b_up"]).where("agree >= greatest(a_certain, b_certain)").select("a", "b"))
+    open_ = materialize(common.join(certain.where("common > 0 and certain <= 0").select("set_id", "read_up"), ["set_id", "read_up"]), "open-sets")
+    together = open_.join(open_.groupBy("key").agg(F.min("set_id").alias("b")), "key").where("set_id <> b").select(F.col("set_id").alias("a"), "b")
+    maybe = materialize(pairs.unionByName(together).distinct(), "pairs")
+    clusters = connected_components(maybe, "a", "b").withColumnsRenamed({"id": "set_id", "component": "cluster"})
+    links = materialize(_links_within(clusters, sets, docs), "links")
 
     groups = connected_components(links, "a", "b").withColumnsRenamed({"id": "set_id", "component": "label"})
     labelled = sets.select("set_id", "doc_id").join(groups, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))

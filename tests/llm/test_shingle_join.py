@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from lodestar.llm import shingle_join
 from lodestar.llm.shingle_join import near_duplicates
 
@@ -57,9 +59,11 @@ def test_matches_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(brute_force(rows))
 
 
-def test_large_group_of_edited_copies(spark, monkeypatch):
-    """With few sets allowed on a key, most keys are common and the central members have to join the group."""
+@pytest.mark.parametrize("tile", [1024, 9])
+def test_large_group_of_edited_copies(spark, monkeypatch, tile):
+    """With few sets allowed on a key, most keys are common; with small tiles, clusters are compared block by block."""
     monkeypatch.setattr(shingle_join, "COMMON", 4)
+    monkeypatch.setattr(shingle_join, "TILE_SETS", tile)
     rows = made_rows(2, 4, [40], [60, 150])
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, got)) == sorted(brute_force(rows))
