@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words remembered by a scoring task before it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+#: Bytes of words whose features are worked out at once; one byte needs about 100 bytes of memory for it.
+PORTION_BYTES = 200_000
 
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -38,6 +40,33 @@ def word_grams(words: Sequence[bytes], buckets: int, shortest: int, longest: int
     return np.concatenate(owners), ((np.concatenate(found) >> TOP_BITS) % np.uint64(buckets)).astype(np.int64)
 
 
+def word_portions(words: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The words in lists of about :data:`PORTION_BYTES`."""
+    held, size = [], 0
+    for word in words:
+        held.append(word)
+        size += len(word)
+        if size >= PORTION_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def text_features(texts: Sequence[list[bytes]], buckets: int, shortest: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, given as its words, the buckets of its features and the share of each, which sum to 1."""
+    known: dict[bytes, np.ndarray] = {}
+    for some in word_portions(dict.fromkeys(word for words in texts for word in words)):
+        owners, features = word_grams(some, buckets, shortest, longest)
+        ends = np.cumsum(np.bincount(owners))[:-1]
+        known.update(zip(some, np.split(features[np.argsort(owners, kind="stable")].astype(np.int32), ends)))
+    for words in texts:
+        own = [known[word] for word in words]
+        sizes = np.fromiter(map(len, own), np.int64, len(own))
+        found, at = np.unique(np.concatenate(own), return_inverse=True)
+        yield found, np.bincount(at, np.repeat(1 / (sizes * len(own)), sizes)).astype(np.float32)
+
+
 class WordScores:
     """Mean of the scores of a word's features, and of the words of a text; remembers the words it has met."""
 
@@ -49,7 +78,7 @@ class WordScores:
         """The mean score of each text's words; 0 for a text without words."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        if new := list(set().union(*texts).difference(self.known)):
+        for new in word_portions(set().union(*texts).difference(self.known)):
             owners, buckets = word_grams(new, len(self.by_bucket), self.shortest, self.longest)
             self.known.update(zip(new, (np.bincount(owners, self.by_bucket[buckets]) / np.bincount(owners)).tolist()))
         look = self.known.__getitem__

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.language import held_out
-from lodestar.llm.ngrams import WordScores, in_portions, labelled_sample, word_grams
+from lodestar.llm.ngrams import WordScores, in_portions, labelled_sample, text_features
 from lodestar.sources.tables import read_table
 
 BUCKETS = 1 << 18
@@ -26,8 +26,6 @@ SHORTEST, LONGEST = 3, 4
 #: Labelled rows of each class that a model learns from, at most, and passes over them.
 SAMPLE_PER_CLASS = 1500
 PASSES = 5
-#: Distinct words of a training text that a pass looks at; scoring always reads whole texts.
-TRAINING_WORDS = 100
 RATE = 0.5
 #: Stands for a word that repeats the one before it; no text can hold it as a word.
 REPEATED = b"= ="
@@ -54,22 +52,13 @@ def train_subwords(rows: list[tuple[bytes, int]], seed: int = 1) -> SubwordModel
     output = np.zeros((DIMENSIONS, 2))
     texts = [(text_words(text), label) for text, label in rows]
     texts = [(words, label) for words, label in texts if words]
-    every = list(dict.fromkeys(w for words, _ in texts for w in words))
-    owners, features = word_grams(every, BUCKETS, SHORTEST, LONGEST)
-    known = dict(zip(every, np.split(features[np.argsort(owners, kind="stable")], np.cumsum(np.bincount(owners))[:-1])))
+    features = list(text_features([words for words, _ in texts], BUCKETS, SHORTEST, LONGEST))
     counts = np.bincount([label for _, label in texts], minlength=2)
     weight = len(texts) / np.maximum(2 * counts, 1)
     for done in range(PASSES):
         rate = RATE * (1 - done / PASSES)
         for i in random.permutation(len(texts)):
-            words, label = texts[i]
-            if len(words) > TRAINING_WORDS:
-                start = random.integers(len(words) - TRAINING_WORDS + 1)
-                words = words[start:start + TRAINING_WORDS]
-            features = [known[w] for w in words]
-            share = np.repeat([1 / (len(f) * len(words)) for f in features], [len(f) for f in features])
-            buckets, at = np.unique(np.concatenate(features), return_inverse=True)
-            share = np.bincount(at, share)
+            (buckets, share), label = features[i], texts[i][1]
             hidden = share @ vectors[buckets]
             logits = hidden @ output
             chance = np.exp(logits - logits.max())

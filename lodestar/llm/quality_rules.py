@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.ngrams import WordScores, in_portions, labelled_sample, word_grams
+from lodestar.llm.ngrams import WordScores, in_portions, labelled_sample, text_features
 from lodestar.llm.quality import text_words
 from lodestar.sources.tables import read_table
 
@@ -24,7 +24,6 @@ BUCKETS = 1 << 18
 SHORTEST, LONGEST = 3, 4
 #: Labelled rows of each class that the model learns from, at most; every fourth only calibrates.
 SAMPLE_PER_CLASS = 1500
-TRAINING_WORDS = 400
 PASSES, RATE = 8, 8.0
 #: A text stays if the chance that it is good is at least this.
 KEEP_FROM = 0.5
@@ -52,17 +51,11 @@ def _pairs(words: list[bytes]) -> np.ndarray:
 def train_rules(rows: list[tuple[bytes, int]], seed: int = 1) -> RuleModel:
     """Fits the weights to three quarters of the texts (labels 0 and 1) and the calibration to the rest."""
     texts = [(text_words(text), label) for text, label in rows]
-    texts = [(words[:TRAINING_WORDS], label) for words, label in texts if words]
-    every = list(dict.fromkeys(w for words, _ in texts for w in words))
-    owners, features = word_grams(every, BUCKETS, SHORTEST, LONGEST)
-    known = dict(zip(every, np.split(features[np.argsort(owners, kind="stable")], np.cumsum(np.bincount(owners))[:-1])))
+    texts = [(words, label) for words, label in texts if words]
     made = []
-    for words, label in texts:
-        own = [known[w] for w in words]
-        share = np.repeat([1 / (len(f) * len(words)) for f in own], [len(f) for f in own])
-        pairs = _pairs(words) + BUCKETS
-        buckets, at = np.unique(np.concatenate([*own, pairs]), return_inverse=True)
-        made.append((buckets, np.bincount(at, np.concatenate([share, np.full(len(pairs), 1 / max(1, len(pairs)))])), label))
+    for (words, label), (buckets, share) in zip(texts, text_features([words for words, _ in texts], BUCKETS, SHORTEST, LONGEST)):
+        pairs, times = np.unique(_pairs(words) + BUCKETS, return_counts=True)
+        made.append((np.r_[buckets, pairs].astype(np.int32), np.r_[share, times / max(1, len(words) - 1)].astype(np.float32), label))
     learn = [x for i, x in enumerate(made) if i % 4] or made
     check = made[::4]
     weights, bias, random = np.zeros(2 * BUCKETS), 0.0, np.random.default_rng(seed)
