@@ -247,3 +247,44 @@ NB_CLASSIFY_SQL = f"WITH {_CLASSIFIED_CTES} SELECT line_id, line, prediction FRO
 NB_PREDICTED_MIX_SQL = (f"WITH {_CLASSIFIED_CTES} SELECT path, prediction, count(*)::BIGINT AS n_lines FROM classified "
                         "GROUP BY path, prediction")
 NB_MODEL_UPDATE_SQL = NB_TRAIN_SQL
+
+
+# ---- comparing two saved models --------------------------------------------------------
+
+def compare_models(spark: SparkSession, before_path: str, after_path: str) -> DataFrame:
+    """Two saved models side by side: (label, word, docs_before, docs_after, p_before, p_after).
+
+    One row per class and word that either model has; values of a model that lacks the class or the
+    word are null.  A class without words in both gives one row with a null word.
+    """
+    before, after = load_model(spark, before_path), load_model(spark, after_path)
+    classes = (before.classes.select("label", F.col("n_docs").alias("docs_before"))
+               .join(after.classes.select("label", F.col("n_docs").alias("docs_after")), "label", "full_outer"))
+    terms = (before.terms.select("label", "word", F.col("p").alias("p_before"))
+             .join(after.terms.select("label", "word", F.col("p").alias("p_after")), ["label", "word"], "full_outer"))
+    return classes.join(terms, "label", "left").select("label", "word", "docs_before", "docs_after", "p_before", "p_after")
+
+
+def nb_model_compare(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = UPDATE_CUTOFF) -> DataFrame:
+    """Compares the model of the lines submitted before ``cutoff`` with that of all lines."""
+    docs = labeled_docs(spark, tables_dir)
+    paths = new_work_dir(spark, "nb-before"), new_work_dir(spark, "nb-after")
+    for path, some in zip(paths, (docs.filter(F.col("submitted_at") < F.lit(cutoff)), docs)):
+        save_model(spark, train(some), path)
+    return compare_models(spark, *paths)
+
+
+def _saved_model_sql(name: str, condition: str) -> str:
+    docs = PARSED_DOCS_SQL.replace("WHERE line IS NOT NULL", f"WHERE line IS NOT NULL AND {condition}")
+    return (f"{name}_docs AS ({docs}), {name}_classes AS (SELECT label, count(*)::BIGINT AS n FROM {name}_docs GROUP BY label), "
+            f"{name} AS (SELECT label, word, count(*) / any_value(n) AS p FROM (SELECT DISTINCT line_id, label, unnest(words) AS word "
+            f"FROM {name}_docs) JOIN {name}_classes USING (label) GROUP BY label, word)")
+
+
+_BEFORE = "submitted_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'"
+NB_MODEL_COMPARE_SQL = (
+    f"WITH {_saved_model_sql('older', _BEFORE)}, "
+    f"{_saved_model_sql('newer', 'true')}, terms AS (SELECT label, word, older.p AS p_before, newer.p AS p_after "
+    "FROM older FULL JOIN newer USING (label, word)) "
+    "SELECT label, word, o.n AS docs_before, w.n AS docs_after, p_before, p_after "
+    "FROM older_classes o FULL JOIN newer_classes w USING (label) LEFT JOIN terms USING (label)")
