@@ -40,7 +40,7 @@ SIMILARITY_PERCENT = 80
 #: Blocks of a sketch that serve as join keys.
 BLOCKS = 64
 #: Sets that share a block, beyond which it counts as common.
-COMMON = 32
+COMMON = 8
 #: Sets and shingles that a task compares at once, on average.
 TILE_SETS, TILE_SHINGLES = 1024, 2_000_000
 #: Chance that similar sets spoil more of their blocks than allowed for.
