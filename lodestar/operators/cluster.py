@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lodestar.session import cut_lineage
 
@@ -94,6 +95,75 @@ def lloyd_many(points: DataFrame, inits: dict[int, Centers], rounds: int,
     return centers
 
 
+def _batch_search():
+    """A function for use inside tasks: cluster and squared distance of the nearest centre for every row of a matrix.
+
+    Dimensions are summed in order like the SQL form; ties go to the lowest cluster.  Being made here, it
+    travels to the tasks by value.
+    """
+    import numpy as np
+
+    def nearest_in_batch(x, centers):
+        dist = np.zeros((len(x), len(centers)))
+        for d in range(centers.shape[1]):
+            diff = x[:, None, d] - centers[None, :, d]
+            dist += diff * diff
+        cluster = np.argmin(dist, axis=1)
+        return cluster, dist[np.arange(len(x)), cluster]
+    return nearest_in_batch
+
+
+def assign_wide(points: DataFrame, centers: Centers, features: str = "features") -> DataFrame:
+    """``points`` with ``cluster`` in place of the features: like :func:`assign`, for vectors of any length.
+
+    The centres go to the tasks as one matrix instead of one SQL term per dimension and centre.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    search, matrix = _batch_search(), np.asarray(centers, dtype="float64")
+    rest = [f for f in points.schema.fields if f.name != features]
+
+    def nearest_centers(batches):
+        for b in batches:
+            if b.num_rows:
+                x = np.asarray(b.column(features).flatten()).reshape(b.num_rows, -1)
+                cluster = pa.array(search(x, matrix)[0].astype("int32"))
+                yield pa.RecordBatch.from_arrays([b.column(f.name) for f in rest] + [cluster], [f.name for f in rest] + ["cluster"])
+
+    return points.mapInArrow(nearest_centers, StructType([*rest, StructField("cluster", IntegerType())]))
+
+
+def lloyd_wide(points: DataFrame, init: Centers, rounds: int, features: str = "features") -> Centers:
+    """Like :func:`lloyd`, for vectors of any length.  A task hands on one sum per cluster and dimension."""
+    import numpy as np
+    import pyarrow as pa
+
+    search, matrix = _batch_search(), np.asarray(init, dtype="float64")
+
+    def partial_sums(batches):
+        sums, counts = np.zeros_like(matrix), np.zeros(len(matrix), dtype="int64")
+        for b in batches:
+            if b.num_rows:
+                x = np.asarray(b.column(features).flatten()).reshape(b.num_rows, -1)
+                cluster = search(x, matrix)[0]
+                for c in np.unique(cluster):
+                    sums[c] += x[cluster == c].sum(axis=0)
+                    counts[c] += (cluster == c).sum()
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"cluster": pa.array(used.astype("int32")), "n": pa.array(counts[used]),
+                                          "total": pa.array(sums[used].tolist(), pa.list_(pa.float64()))})
+
+    for _ in range(rounds):
+        found = (points.select(features).mapInArrow(partial_sums, "cluster int, n long, total array<double>")
+                 .select("cluster", "n", F.posexplode("total").alias("d", "x"))
+                 .groupBy("cluster", "d").agg((F.sum("x") / F.sum("n")).alias("mean")).collect())
+        matrix = matrix.copy()  # at most one number per centre and dimension came back
+        for r in found:
+            matrix[r["cluster"], r["d"]] = r["mean"]
+    return matrix.tolist()
+
+
 def cluster_partials(points: DataFrame, centers: dict[int, Centers], features: str = "features") -> DataFrame:
     """(k, cluster, n, dist, s0..s{d-1}): per task, for every clustering ``k``, the points nearest
     to each centre, their summed squared distance and coordinate sums.
@@ -105,7 +175,7 @@ def cluster_partials(points: DataFrame, centers: dict[int, Centers], features: s
     import numpy as np
     import pandas as pd
 
-    ks = sorted(centers)
+    ks, search = sorted(centers), _batch_search()
     mats = {k: np.asarray(centers[k], dtype="float64") for k in ks}
     dims = mats[ks[0]].shape[1]
     cols = ["k", "cluster", "n", "dist"] + [f"s{d}" for d in range(dims)]
@@ -118,13 +188,7 @@ def cluster_partials(points: DataFrame, centers: dict[int, Centers], features: s
                 continue
             x = np.stack(b[features].to_numpy()).astype("float64")
             for k in ks:
-                c = mats[k]
-                dist = (x[:, None, 0] - c[None, :, 0]) * (x[:, None, 0] - c[None, :, 0])
-                for d in range(1, dims):
-                    diff = x[:, None, d] - c[None, :, d]
-                    dist = dist + diff * diff
-                j = np.argmin(dist, axis=1)
-                best = dist[np.arange(len(x)), j]
+                j, best = search(x, mats[k])
                 for cl in np.unique(j):
                     m = j == cl
                     row = acc.setdefault((k, int(cl)), [0, 0.0, np.zeros(dims)])

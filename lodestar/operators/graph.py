@@ -7,6 +7,8 @@ reliable checkpoint or a written round table) so plans do not grow.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +52,15 @@ def partition_links(adjacency: DataFrame, partitions: int | None = None) -> Data
 
 
 def link_rank(spark: SparkSession, adjacency: DataFrame, rounds: int, state_dir: str | None = None,
-              partitions: int | None = None, partitioned: bool = False) -> DataFrame:
+              partitions: int | None = None, partitioned: bool = False,
+              after_round: Callable[[int], None] | None = None) -> DataFrame:
     """Ranks after ``rounds`` updates (0 rounds: the starting ranks).
 
     With ``state_dir`` every completed round is committed there, and a rerun
     resumes from the last completed round with the same result.  Pass
     ``partitioned=True`` for an adjacency that already came from
-    :func:`partition_links`.
+    :func:`partition_links`.  ``after_round`` is called with the number of every round
+    computed here, once its ranks are stored; what it raises stops the job there.
     """
     adj = adjacency if partitioned else partition_links(adjacency, partitions)
     start, ranks = 0, None
@@ -74,6 +78,8 @@ def link_rank(spark: SparkSession, adjacency: DataFrame, rounds: int, state_dir:
             ranks = spark.read.parquet(f"{versioned.version_dir(state_dir, r)}/ranks")
         else:
             ranks = cut_lineage(nxt)
+        if after_round:
+            after_round(r)
     return ranks
 
 

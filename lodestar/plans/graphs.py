@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from lodestar.sources.text_io import read_lines, write_pairs
 
 RANK_ROUNDS = 10
 TOP_PAGES = 100
+#: Round after which the trial of a forced stop ends the job.
+STOP_ROUND = 4
+_FINISHED = "_FINISHED"
 #: Links crawled from here on are new to the saved ranks.
 NEW_CRAWL = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 # Rating-graph node ids: users keep their id, items are shifted above every possible user id.
@@ -175,13 +179,22 @@ def link_source_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_lines bigint, n_links bigint, n_sources bigint, n_pages bigint, n_self bigint")
 
 
-def run_pagerank(spark: SparkSession, input_path: str, rounds: int, output_path: str,
-                 partitions: int | None = None) -> tuple[DataFrame, int]:
+def _open_run(spark: SparkSession, runs: str) -> str:
+    """The state folder of the run under ``runs`` that was stopped before its end, or else of a new run."""
+    names = fs.list_names(spark, runs)
+    if names and not fs.exists(spark, f"{runs}/{names[-1]}/{_FINISHED}"):
+        return f"{runs}/{names[-1]}"
+    return f"{runs}/run-{len(names) + 1:06d}"
+
+
+def run_pagerank(spark: SparkSession, input_path: str, rounds: int, output_path: str, partitions: int | None = None,
+                 state: str | None = None, after_round: Callable[[int], None] | None = None) -> tuple[DataFrame, int]:
     """Link rank over the crawled links for ``rounds`` rounds, written as ``(page,rank)`` lines.
 
-    Returns (ranks, distinct source count).  Completed rounds are kept under the
-    shared work root by the input's files, their sizes and times, so a rerun over the same input
-    resumes after a stop and a changed input starts afresh.
+    Returns (ranks, distinct source count).  Completed rounds are kept in the folder ``state``, by
+    default one under the shared work root for the input's files, their sizes and times.  A rerun over
+    the same input resumes after a stop; it starts afresh after a run that ended or if the input changed.
+    ``after_round`` is called with the number of every round that this run computes and stores.
     """
     checked = check_link_lines(read_lines(spark, input_path, partitions))
     quarantine_path = output_path.rstrip("/") + ".rejects"
@@ -190,10 +203,12 @@ def run_pagerank(spark: SparkSession, input_path: str, rounds: int, output_path:
     # Built and written once: the source count and every round read the same copy.
     adj = partition_links(link_adjacency(checked.filter(F.col("status") == "accepted")), partitions)
     n_sources = adj.select("src").distinct().count()
-    key = hashlib.sha1(fs.fingerprint(spark, input_path).encode()).hexdigest()[:16]
-    state = f"{work_root(spark)}/lodestar/link-rank-rounds/{key}"
-    ranks = link_rank(spark, adj, rounds, state_dir=state, partitioned=True)
+    if state is None:
+        key = hashlib.sha1(fs.fingerprint(spark, input_path).encode()).hexdigest()[:16]
+        state = _open_run(spark, f"{work_root(spark)}/lodestar/link-rank-rounds/{key}")
+    ranks = link_rank(spark, adj, rounds, state_dir=state, partitioned=True, after_round=after_round)
     write_pairs(ranks, output_path, "page", "rank")
+    fs.write_text_file(spark, f"{state}/{_FINISHED}", "")
     return ranks, n_sources
 
 
@@ -203,6 +218,38 @@ def pagerank_job(spark: SparkSession, tables_dir: str, rounds: int = RANK_ROUNDS
     return ranks.select("page", "rank")
 
 
+class _Stopped(Exception):
+    """Ends a link-rank job between two rounds."""
+
+
+def link_rank_resume_check(spark: SparkSession, tables_dir: str, rounds: int = RANK_ROUNDS, stop_after: int = STOP_ROUND) -> DataFrame:
+    """Tries out that a link-rank job survives a forced stop: is the restart right, and where does it go on?
+
+    One job runs without a stop.  Another is ended after round ``stop_after`` and started again; all that the
+    second start shares with the first is what that one stored.  One row: stopped_after, resumed_from (the round
+    before the first one that the restart computed), n_pages, n_different, same_ranks, rank_sum.
+    """
+    path, output, state = table_path(tables_dir, "link_lines"), new_work_dir(spark, "pagerank"), new_work_dir(spark, "link-rank-state")
+    whole, _ = run_pagerank(spark, path, rounds, new_work_dir(spark, "pagerank"), state=new_work_dir(spark, "link-rank-state"))
+
+    def stop(done: int) -> None:
+        if done == stop_after:
+            raise _Stopped
+
+    try:
+        run_pagerank(spark, path, rounds, output, state=state, after_round=stop)
+    except _Stopped:
+        pass
+    computed: list[int] = []
+    resumed, _ = run_pagerank(spark, path, rounds, output, state=state, after_round=computed.append)
+    a, b = F.col("a"), F.col("b")
+    equal = F.coalesce(F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+    both = whole.select("page", F.col("rank").alias("a")).join(resumed.select("page", F.col("rank").alias("b")), "page", "full_outer")
+    return both.agg(F.lit(stop_after).alias("stopped_after"), F.lit(computed[0] - 1 if computed else rounds).alias("resumed_from"),
+                    F.count("a").alias("n_pages"), F.count(F.when(~equal, 1)).alias("n_different"),
+                    (F.count(F.when(~equal, 1)) == 0).alias("same_ranks"), F.coalesce(F.sum("b"), F.lit(0.0)).alias("rank_sum"))
+
+
 def pagerank_top(spark: SparkSession, tables_dir: str, rounds: int = RANK_ROUNDS, k: int = TOP_PAGES) -> DataFrame:
     """The ``k`` highest-ranked pages after ``rounds`` rounds."""
     ranks = link_rank(spark, link_adjacency(links(spark, tables_dir)), rounds)
@@ -321,6 +368,8 @@ def _rank_rounds_sql(rounds: int, adj: str = "adj") -> str:
 
 
 PAGERANK_JOB_SQL = f"WITH {_LINK_CTES}, {_rank_rounds_sql(RANK_ROUNDS)} SELECT page, rank FROM r{RANK_ROUNDS}"
+LINK_RANK_RESUME_SQL = (f"WITH {_LINK_CTES}, {_rank_rounds_sql(RANK_ROUNDS)} SELECT {STOP_ROUND} AS stopped_after, {STOP_ROUND} AS resumed_from, "
+                        f"count(*)::BIGINT AS n_pages, 0::BIGINT AS n_different, true AS same_ranks, coalesce(sum(rank), 0) AS rank_sum FROM r{RANK_ROUNDS}")
 PAGERANK_TOP_SQL = (f"WITH {_LINK_CTES}, {_rank_rounds_sql(RANK_ROUNDS)} SELECT row_number() OVER (ORDER BY rank DESC, "
                     f"page)::INT AS pos, page, rank FROM r{RANK_ROUNDS} QUALIFY pos <= {TOP_PAGES}")
 DANGLING_PAGES_SQL = (f"WITH {_LINK_CTES} SELECT dst AS page, count(*)::BIGINT AS n_in FROM L WHERE dst NOT IN "

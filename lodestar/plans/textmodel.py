@@ -15,12 +15,14 @@ from lodestar.plans.corpus import distinct_lines
 from lodestar.plans.sql import duck_tokens
 from lodestar.session import cut_lineage, new_work_dir
 from lodestar.sources.landing import check_labeled_lines, parse_labeled_lines, quarantine
-from lodestar.sources.model_store import load_model, save_model, update_model
+from lodestar.sources.model_store import applied_batches, load_model, put_into_service, save_model, update_model
 from lodestar.sources.tables import read_table, table_path
 from lodestar.sources.text_io import read_lines, write_lines
 
 TOP_TERMS = 20
 UPDATE_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+#: Labelled lines from here on test a retrained model.
+GATE_CUTOFF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 # Natural-log score below which exp() of it is 0.0 in double precision (log of the smallest subnormal).
 UNDERFLOW_LOG = -744.440072
 
@@ -288,3 +290,73 @@ NB_MODEL_COMPARE_SQL = (
     "FROM older FULL JOIN newer USING (label, word)) "
     "SELECT label, word, o.n AS docs_before, w.n AS docs_after, p_before, p_after "
     "FROM older_classes o FULL JOIN newer_classes w USING (label) LEFT JOIN terms USING (label)")
+
+
+# ---- retraining behind a gate ----------------------------------------------------------
+
+def count_correct(docs: DataFrame, model: TextModel) -> int:
+    """How many of ``docs`` (label, words) get exactly their own label from their words.  Each distinct text is classified once."""
+    text = F.struct(F.xxhash64("words"), F.xxhash64(F.lit("#"), "words"), F.size("words"))
+    keyed = docs.select(text.alias("unit"), "label", "words")
+    units = keyed.groupBy("unit").agg(F.first("words").alias("tokens"))
+    own = keyed.groupBy("unit", "label").agg(F.count(F.lit(1)).alias("n"))
+    right = own.join(classify_units(units, model), "unit").filter(F.col("label") == F.col("prediction"))
+    return right.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
+def retrain_gate(spark: SparkSession, input_path: str, served_path: str, candidate_path: str, test_from: dt.datetime,
+                 partitions: int | None = None) -> DataFrame:
+    """Train a candidate on the labelled lines before ``test_from`` and serve it if it does no worse on the later ones.
+
+    The served model is loaded from ``served_path``; the candidate is saved at ``candidate_path`` and, if at
+    least as many test lines are right with it, takes the served model's place as a whole.  Returns one row
+    for each of the two: model, n_train, n_test, n_correct, in_service.
+    """
+    checked = check_labeled_lines(read_lines(spark, input_path, partitions))
+    quarantine(checked, candidate_path.rstrip("/") + ".rejects")
+    docs = cut_lineage(checked.filter(F.col("status") == "accepted").select("submitted_at", "label", "words"))
+    test = docs.filter(F.col("submitted_at") >= F.lit(test_from))
+    name = f"candidate {candidate_path}"
+    save_model(spark, train(docs.filter(F.col("submitted_at") < F.lit(test_from))), candidate_path, batch_id=name)
+    n_test, found = test.count(), []
+    for path in (served_path, candidate_path):
+        model = load_model(spark, path)
+        n_train = model.classes.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
+        found.append((n_train, n_test, count_correct(test, model)))
+    if found[1][2] >= found[0][2]:
+        put_into_service(spark, candidate_path, served_path)
+    switched = name in applied_batches(spark, served_path)  # what the folder of the served model now says
+    return spark.createDataFrame([("served", *found[0], not switched), ("candidate", *found[1], switched)],
+                                 "model string, n_train bigint, n_test bigint, n_correct bigint, in_service boolean")
+
+
+def nb_retrain_gate_job(spark: SparkSession, tables_dir: str, served_until: dt.datetime = UPDATE_CUTOFF,
+                        test_from: dt.datetime = GATE_CUTOFF) -> DataFrame:
+    """Serves the model of the lines before ``served_until``, then offers it one trained on all lines before ``test_from``."""
+    served = new_work_dir(spark, "nb-served")
+    save_model(spark, train(labeled_docs(spark, tables_dir).filter(F.col("submitted_at") < F.lit(served_until))), served)
+    return retrain_gate(spark, table_path(tables_dir, "labeled_lines"), served, new_work_dir(spark, "nb-candidate"), test_from)
+
+
+def _gate_sql(name: str, until: str) -> str:
+    """Training lines and right predictions of the model of the lines submitted before ``until``."""
+    return (f"{name}_docs AS (SELECT * FROM docs WHERE submitted_at < TIMESTAMPTZ '{until} 00:00:00+00'), "
+            f"{name}_classes AS (SELECT label, count(*) AS n FROM {name}_docs GROUP BY label), "
+            f"{name}_terms AS (SELECT label, word, count(*) / any_value(n) AS p FROM (SELECT DISTINCT id, label, unnest(words) "
+            f"AS word FROM {name}_docs) JOIN {name}_classes USING (label) GROUP BY label, word), "
+            f"{name}_best AS (SELECT d.id, d.label, c.label AS prediction FROM test d CROSS JOIN {name}_classes c LEFT JOIN "
+            f"test_words w ON w.id = d.id LEFT JOIN {name}_terms m ON m.label = c.label AND m.word = w.word GROUP BY d.id, d.label, c.label "
+            "QUALIFY row_number() OVER (PARTITION BY d.id ORDER BY round(coalesce(sum(CASE WHEN w.id IS NOT NULL THEN "
+            "ln(coalesce(m.p, 0.0001)) END), 0), 6) DESC, c.label) = 1), "
+            f"{name} AS (SELECT (SELECT count(*) FROM {name}_docs)::BIGINT AS n_train, (SELECT count(*) FROM test)::BIGINT AS n_test, "
+            f"(SELECT count(*) FROM {name}_best WHERE label = prediction)::BIGINT AS n_correct)")
+
+
+NB_RETRAIN_GATE_SQL = (
+    "WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS id, submitted_at, t[1] AS label, t[2:] AS words FROM "
+    f"(SELECT submitted_at, {duck_tokens()} AS t FROM labeled_lines WHERE line IS NOT NULL) WHERE len(t) > 0), "
+    "test AS (SELECT * FROM docs WHERE submitted_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00'), "
+    "test_words AS (SELECT DISTINCT id, unnest(words) AS word FROM test), "
+    f"{_gate_sql('served', '2026-04-01')}, {_gate_sql('candidate', '2026-06-01')} "
+    "SELECT 'served' AS model, s.*, s.n_correct > c.n_correct AS in_service FROM served s, candidate c "
+    "UNION ALL SELECT 'candidate', c.*, c.n_correct >= s.n_correct FROM served s, candidate c")

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators.cluster import (assign, centers_frame, cost_many, first_points, lloyd, lloyd_many,
-                                        mllib_kmeans)
-from lodestar.session import cut_lineage, new_work_dir
-from lodestar.sources.landing import VECTOR_DIMENSIONS, check_vector_lines, parse_vector_lines, quarantine
+from lodestar.operators.cluster import (assign, assign_wide, centers_frame, cost_many, first_points, lloyd, lloyd_many,
+                                        lloyd_wide, mllib_kmeans)
+from lodestar.session import cut_lineage, materialize, new_work_dir
+from lodestar.sources.landing import (VECTOR_DIMENSIONS, check_vector_lines, common_vector_length, parse_vector_lines,
+                                      quarantine)
 from lodestar.sources.tables import read_table, table_path
 from lodestar.sources.text_io import read_lines
 
 K = 12
+EMBEDDING_K = 10
 FIT_ROUNDS = 5
 JOB_MAX_ROUNDS = 20
 K_RANGE = range(2, 17)
@@ -97,9 +99,7 @@ def run_kmeans(spark: SparkSession, input_path: str, k: int, max_rounds: int, pa
     """
     lines = read_lines(spark, input_path, partitions)
     if dimensions is None:
-        common = (lines.filter(F.rtrim("line") != "").groupBy(F.size(F.split(F.rtrim("line"), " ", -1)).alias("d"))
-                  .count().orderBy(F.desc("count"), "d").first())
-        dimensions = common["d"] if common else VECTOR_DIMENSIONS
+        dimensions = common_vector_length(lines) or VECTOR_DIMENSIONS
     checked = check_vector_lines(lines, dimensions)
     if quarantine_path:
         quarantine(checked, quarantine_path)
@@ -123,6 +123,40 @@ def kmeans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                       quarantine_path=new_work_dir(spark, "vector-rejects"))
 
 
+def embedding_lines(embeddings: DataFrame) -> DataFrame:
+    """(line_id, label, line): the usable embeddings as vector lines, each number exact as a double.
+
+    An embedding is usable if it has numbers and all of them are finite.
+    """
+    finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    return embeddings.filter((F.size("embedding") > 0) & finite).select(
+        F.col("vec_id").alias("line_id"), "label",
+        F.concat_ws(" ", F.transform("embedding", lambda x: x.cast("double").cast("string"))).alias("line"))
+
+
+def cluster_labels(lines: DataFrame, k: int, rounds: int, quarantine_path: str | None = None) -> DataFrame:
+    """Clusters vector lines (line_id, label, line) of whatever length and counts the labels of each cluster.
+
+    The length is the one that most lines have; other lines are rejected.  Starts from the ``k`` points with
+    the smallest line ids.  Returns (cluster, label, n_points), also for points without a label.
+    """
+    lines = materialize(lines, "vector-lines")
+    checked = check_vector_lines(lines, common_vector_length(lines) or VECTOR_DIMENSIONS)
+    if quarantine_path:
+        quarantine(checked, quarantine_path)
+    pts = cut_lineage(checked.filter(F.col("status") == "accepted").select("line_id", "label", "features"))
+    init = first_points(pts, k)
+    if not init:
+        return pts.select(F.lit(0).alias("cluster"), "label", F.lit(0).cast("bigint").alias("n_points"))
+    return (assign_wide(pts.select("label", "features"), lloyd_wide(pts, init, rounds))
+            .groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n_points")))
+
+
+def embedding_cluster_job(spark: SparkSession, tables_dir: str, k: int = EMBEDDING_K, rounds: int = FIT_ROUNDS) -> DataFrame:
+    """How the labels of the embeddings spread over clusters of them."""
+    return cluster_labels(embedding_lines(read_table(spark, tables_dir, "embeddings")), k, rounds, new_work_dir(spark, "vector-rejects"))
+
+
 def vector_dimension_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dimension 1..10: count, mean, sample standard deviation, min and max (one scan)."""
     pts = points(spark, tables_dir)

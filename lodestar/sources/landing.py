@@ -142,6 +142,13 @@ def parse_rating_lines(df: DataFrame) -> DataFrame:
 
 # ---- measurement vectors -----------------------------------------------------
 
+def common_vector_length(lines: DataFrame) -> int | None:
+    """How many numbers most non-empty lines hold, the smaller of two equally common lengths; None without such lines."""
+    fields = F.size(F.split(F.rtrim("line"), " ", -1)).alias("d")
+    common = lines.filter(F.rtrim("line") != "").groupBy(fields).count().orderBy(F.desc("count"), "d").first()
+    return common["d"] if common else None
+
+
 def check_vector_lines(df: DataFrame, dimensions: int = VECTOR_DIMENSIONS) -> DataFrame:
     f = F.split(F.rtrim("line"), " ", -1)
     values = F.transform(f, lambda x: x.try_cast("double"))

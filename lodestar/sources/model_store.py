@@ -26,10 +26,26 @@ def save_model(spark: SparkSession, model: TextModel, path: str, batch_id: str =
 
 
 def load_model(spark: SparkSession, path: str) -> TextModel:
-    classes = versioned.read_latest(spark, path, "classes")
-    if classes is None:
+    version = versioned.latest_version(spark, path)
+    if version is None:
         raise FileNotFoundError(f"no committed model under {path}")
-    return TextModel(classes, versioned.read_latest(spark, path, "terms"))
+    # both parts from one version, whatever is committed in between
+    classes, terms = (spark.read.parquet(f"{versioned.version_dir(path, version)}/{part}") for part in ("classes", "terms"))
+    return TextModel(classes, terms)
+
+
+def put_into_service(spark: SparkSession, candidate_path: str, served_path: str) -> None:
+    """Make the model saved at ``candidate_path`` the one that :func:`load_model` gives for ``served_path``.
+
+    The candidate becomes the next version of the served model.  A single marker file, written last, puts it
+    in force, so a reader gets the old model or the new one as a whole.  Models loaded before stay readable.
+    """
+    version = versioned.latest_version(spark, candidate_path)
+    if version is None:
+        raise FileNotFoundError(f"no committed model under {candidate_path}")
+    folder = versioned.version_dir(candidate_path, version)
+    versioned.commit_version(spark, served_path, {
+        part: spark.read.parquet(f"{folder}/{part}") for part in ("classes", "terms", "batches")})
 
 
 def applied_batches(spark: SparkSession, path: str) -> set[str]:

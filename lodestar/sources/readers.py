@@ -46,11 +46,16 @@ def read_ratings(spark: SparkSession, path: str, partitions: int | None = None,
                  ["user_id", "item_id", "rating", "rated_at"], quarantine_path)
 
 
-def read_vectors(spark: SparkSession, path: str, partitions: int | None = None, dimensions: int = 10,
+def read_vectors(spark: SparkSession, path: str, partitions: int | None = None, dimensions: int | None = None,
                  quarantine_path: str | None = None) -> DataFrame:
-    """(features) dense vectors from single-space-separated numbers."""
-    return _read(spark, path, partitions, lambda d: landing.check_vector_lines(d, dimensions), "measured_at",
-                 ["features"], quarantine_path)
+    """(features) dense vectors from single-space-separated numbers.
+
+    All have ``dimensions`` numbers, by default as many as most lines have; other lines are rejected.
+    """
+    def check(lines: DataFrame) -> DataFrame:
+        return landing.check_vector_lines(lines, dimensions or landing.common_vector_length(lines) or landing.VECTOR_DIMENSIONS)
+
+    return _read(spark, path, partitions, check, "measured_at", ["features"], quarantine_path)
 
 
 def read_labeled_text(spark: SparkSession, path: str, partitions: int | None = None,

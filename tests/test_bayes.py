@@ -1,5 +1,6 @@
 """The word-presence classifier on the documented pet sentences and edge cases."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import line_tokens
 from lodestar.operators.bayes import classify_lines, model_rows, score_units, train
+from lodestar.plans.textmodel import retrain_gate
 from lodestar.sources.landing import parse_labeled_lines
 from lodestar.sources.model_store import load_model, save_model, update_model
 
@@ -117,3 +119,43 @@ def test_model_store_and_update(spark, tmp_dir):
 
     assert key(updated) == key(full)
     assert key(load_model(spark, path)) == key(full)
+
+
+@pytest.mark.parametrize("newer,switched", [(["dog woof"] * 4, True), (["cat woof"] * 3 + ["dog bark"], False)])
+def test_retrained_model_is_served_only_if_no_worse(spark, tmp_dir, newer, switched):
+    """The test lines say that dogs woof; one of the two newer training sets says that cats do."""
+    january, may, june = dt.datetime(2026, 1, 1), dt.datetime(2026, 5, 1), dt.datetime(2026, 6, 10)
+    rows = [(1, january, "cat miaow"), (2, january, "dog woof")] + [(3 + n, may, line) for n, line in enumerate(newer)]
+    rows += [(10 + n, june, "dog woof") for n in range(2)] + [(20, june, "DOG woof"), (21, june, None)]
+    path, served = f"{tmp_dir}/labeled.parquet", f"{tmp_dir}/served"
+    df = spark.createDataFrame(rows, "line_id long, submitted_at timestamp, line string")
+    df.write.parquet(path)
+    save_model(spark, train(parse_labeled_lines(df.filter("line_id < 3"))), served)
+    reader = load_model(spark, served)
+    before = reader.terms.collect()
+    got = retrain_gate(spark, path, served, f"{tmp_dir}/candidate", dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)).collect()
+    assert [tuple(r) for r in got] == [("served", 2, 3, 2, not switched), ("candidate", 6, 3, 2 if switched else 0, switched)]
+    assert reader.terms.collect() == before  # a model in use is not touched by the switch
+    now = load_model(spark, served)
+    kept = load_model(spark, f"{tmp_dir}/candidate") if switched else reader
+    assert sorted(map(tuple, now.terms.collect())) == sorted(map(tuple, kept.terms.collect()))
+    assert sorted(map(tuple, now.classes.collect())) == sorted(map(tuple, kept.classes.collect()))
+
+
+def test_model_is_read_from_one_version(spark, tmp_dir, monkeypatch):
+    """A version committed while a model is being loaded does not mix with the one before it."""
+    from lodestar.sources import model_store, versioned
+    old, new = (train(parse_labeled_lines(spark.createDataFrame([(1, t)], "line_id long, line string"))) for t in ("a x", "b y"))
+    save_model(spark, old, f"{tmp_dir}/served")
+    save_model(spark, new, f"{tmp_dir}/candidate")
+    find = versioned.latest_version
+
+    def find_then_switch(session, path):
+        version = find(session, path)
+        monkeypatch.setattr(versioned, "latest_version", find)
+        model_store.put_into_service(session, f"{tmp_dir}/candidate", path)
+        return version
+
+    monkeypatch.setattr(versioned, "latest_version", find_then_switch)
+    during, after = load_model(spark, f"{tmp_dir}/served"), load_model(spark, f"{tmp_dir}/served")
+    assert [(m.classes.first().label, m.terms.first().label) for m in (during, after)] == [("a", "a"), ("b", "b")]

@@ -1,8 +1,12 @@
 """k-means: Lloyd rounds from fixed centres, cost, MLlib path and the many-k pass."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from lodestar.operators.cluster import assign, cost_many, first_points, lloyd, lloyd_many, mllib_kmeans
+from lodestar.plans.vectors import cluster_labels, embedding_lines
 
 P = [[1.0, 1.1, 1.3, 1.4], [2.1, 2.4, 2.6, 2.7], [3.1, 3.3, 3.6, 3.7]]
 
@@ -103,3 +107,29 @@ def test_outliers_match_brute_force_on_odd_tables(spark, data_root):
         assert got[line_id][0] == k
         assert got[line_id][1] == pytest.approx(dd, rel=1e-9)
         assert got[line_id][2] == pytest.approx(ratio, rel=1e-9)
+
+
+def test_clusters_vectors_of_unknown_length(spark):
+    """Against plain Lloyd rounds over 64 dimensions; the shorter line and unusable embeddings take no part."""
+    rng = np.random.default_rng(4)
+    centers = rng.normal(size=(4, 64)) * 5
+    vectors = [[float(np.float32(v)) for v in centers[i % 4] + rng.normal(size=64)] for i in range(300)]
+    vectors += [vectors[0]] * 3
+    rows = [(i, v, None if i % 7 == 0 else i % 4) for i, v in enumerate(vectors)]
+    odd = [(900, None, 1), (901, [], 1), (902, [1.0, None] * 32, 1), (903, [float("nan")] * 64, 1), (904, [1.0, 2.0], 1)]
+    df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int").repartition(3)
+    got = sorted(cluster_labels(embedding_lines(df), 4, 5).collect(), key=repr)
+
+    x = np.array(vectors)
+    means = x[:4].copy()
+    for _ in range(6):
+        nearest = ((x[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+        last = means.copy()
+        means = np.array([x[nearest == c].mean(axis=0) if (nearest == c).any() else means[c] for c in range(4)])
+    nearest = ((x[:, None] - last) ** 2).sum(axis=2).argmin(axis=1)
+    want = Counter((int(c), r[2]) for c, r in zip(nearest, rows))
+    assert {(r.cluster, r.label): r.n_points for r in got} == want
+
+
+def test_no_embeddings_to_cluster(spark):
+    assert cluster_labels(embedding_lines(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")), 4, 5).collect() == []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.graph import (connected_components, link_adjacency, link_rank, link_rank_round,
                                       link_rank_until_stable, normalized_pagerank, partition_links, rank_weights)
+from lodestar.plans.graphs import run_pagerank
 from lodestar.sources import versioned
 
 
@@ -141,3 +142,21 @@ def test_rounds_do_not_shuffle_the_links(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     of_links = plan[plan.index("SortMergeJoin"):]
     assert "Bucketed: true" in of_links and of_links.count("Exchange") == 1  # that of the ranks
+
+
+def test_link_rank_job_resumes_only_an_unfinished_run(spark, tmp_dir):
+    with open(f"{tmp_dir}/links.txt", "w") as f:
+        f.write("a b\nb a\nb c\nc a\n")
+    path, rounds = f"{tmp_dir}/links.txt", []
+
+    def stop(done):
+        if done == 2:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        run_pagerank(spark, path, 4, f"{tmp_dir}/ranks", after_round=stop)
+    resumed, _ = run_pagerank(spark, path, 4, f"{tmp_dir}/ranks", after_round=rounds.append)
+    assert rounds == [3, 4]
+    again, _ = run_pagerank(spark, path, 4, f"{tmp_dir}/ranks-again", after_round=rounds.append)
+    assert rounds == [3, 4, 1, 2, 3, 4]
+    assert {r.page: round(r.rank, 9) for r in resumed.collect()} == {r.page: round(r.rank, 9) for r in again.collect()}
