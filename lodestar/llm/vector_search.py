@@ -110,6 +110,16 @@ def search_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
         yield q, best_ids[q], best[q]
 
 
+def meeting_blocks(candidates: DataFrame, queries: DataFrame) -> DataFrame:
+    """Every block of candidates with every block of queries of the same vector length.
+
+    The lengths are compared as a range.  An equality would make Spark gather all blocks of one length in
+    one task, and all vectors of a table tend to have one length.
+    """
+    return (candidates.crossJoin(queries).where("row_dims between dims and dims")
+            .select("dims", "row_ids", "row", "query_block", "query_ids", "query"))
+
+
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` candidates with the highest inner product for every query, all of them if there are fewer.
 
@@ -123,13 +133,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20) -
     Blocks of the two sides meet in every combination - the work of an exact search over a stated
     query set - and hand on at most ``k`` rows for each query and candidate block.
     """
-    # written once, so that a block keeps its name and is spread over the cores when it is read again
+    # written once, so that a block keeps its name and each file of candidates is searched by a task of its own
     cores = queries.sparkSession.sparkContext.defaultParallelism
     q = materialize(_blocks(queries.where("vec_id is not null"), QUERY_BLOCK, "query").repartition(cores)
                     .withColumn("query_block", F.expr("uuid()")), "query-blocks")
-    c = materialize(_blocks(candidates.where("vec_id is not null"), CANDIDATE_BLOCK, "row").repartition(cores)
+    c = materialize(_blocks(candidates.where("vec_id is not null").repartition(cores), CANDIDATE_BLOCK, "row")
                     .withColumnRenamed("dims", "row_dims"), "candidate-blocks")
-    meet = c.crossJoin(q).where("dims = row_dims").select("dims", "row_ids", "row", "query_block", "query_ids", "query")
+    meet = meeting_blocks(c, q)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

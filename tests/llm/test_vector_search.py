@@ -3,6 +3,9 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from lodestar.llm import vector_search
 from lodestar.llm.vector_search import quantise, search_block, top_inner_products
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -35,3 +38,25 @@ def test_few_or_no_candidates(spark):
     two = quantise(spark.createDataFrame([(0, [1.0]), (1, [2.0])], SCHEMA))
     assert [tuple(r) for r in top_inner_products(two.where("vec_id = 0"), two).collect()] == [(0, 1, 1, 64 * 128)]
     assert top_inner_products(two.limit(0), two).collect() == []
+
+
+def test_vectors_of_one_length_are_searched_by_several_tasks(spark, monkeypatch):
+    """With and without broadcasting: a large query set cannot be broadcast."""
+    rows = quantise(spark.createDataFrame([(i, [float(i), 1.0]) for i in range(2000)], SCHEMA).coalesce(1))
+    tasks, pair_up = [], vector_search.meeting_blocks
+
+    def counted(candidates, queries):
+        met = pair_up(candidates, queries)
+        tasks.append(met.select(F.spark_partition_id()).distinct().count())
+        return met
+
+    monkeypatch.setattr(vector_search, "meeting_blocks", counted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in (limit, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            best = top_inner_products(rows.where("vec_id % 500 = 20"), rows, 1).collect()
+            assert {(r.query_id, r.vec_id) for r in best} == {(q, 1999) for q in (20, 520, 1020, 1520)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert min(tasks) >= spark.sparkContext.defaultParallelism
