@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from lodestar.sources.tables import read_table
 
-#: Documents and letters of each language that a model learns from, at most.
+#: Documents of each language that a model learns from, at most, and the characters after which no more are taken.
 SAMPLE_DOCUMENTS = 200
-SAMPLE_LETTERS = 20_000
+SAMPLE_CHARS = 60_000
 #: Letters parsed in one go; a phrase ends where a segment ends.
 SEGMENT = 1024
 #: Texts are parsed together up to so many characters, which bounds a task's memory.
@@ -84,9 +84,9 @@ def _symbols(text: str, letters: np.ndarray) -> np.ndarray:
     return symbols[keep]
 
 
-def fit_phrases(samples: dict[str, list[str]], sample_letters: int = SAMPLE_LETTERS) -> PhraseModel:
-    """Builds the automata of all languages, each over the same amount of text where there is enough."""
-    texts = {lang: "\n".join(texts)[:4 * sample_letters].lower() for lang, texts in sorted(samples.items())}
+def fit_phrases(samples: dict[str, list[str]]) -> PhraseModel:
+    """Builds the automata of all languages over their whole texts."""
+    texts = {lang: "\n".join(texts).lower() for lang, texts in sorted(samples.items())}
     known = sorted({c for t in texts.values() for c in t if c.isalpha() and ord(c) < 0x10000})
     other = len(known) + 1  # a letter that no sample has
     letters = np.zeros(0x10001, np.int32)
@@ -95,7 +95,7 @@ def fit_phrases(samples: dict[str, list[str]], sample_letters: int = SAMPLE_LETT
     letters[[ord(c) for c in known]] = np.arange(1, len(known) + 1)
     width, at, steps, roots, cost = other + 1, 0, [], [], []
     for text in texts.values():
-        sample = _symbols(text, letters)[:sample_letters]
+        sample = _symbols(text, letters)
         table = suffix_automaton(sample.tolist(), width)
         start = np.where(table[0] >= 0, table[0], 0)
         filled = np.where(table >= 0, at + table * width, ~(at + start * width)).astype(np.int32)
@@ -159,16 +159,18 @@ def predict(texts: list[str | None], model: PhraseModel) -> tuple[list[str], np.
     return languages, scores
 
 
-def sample_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> dict[str, list[str]]:
-    """Texts of up to ``documents`` rows (doc_id, text, lang) per language, drawn by a hash of doc_id.
+def sample_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> dict[str, list[str]]:
+    """Whole texts of up to ``documents`` rows (doc_id, text, lang) per language, drawn by a hash of doc_id.
 
-    A text longer than a whole sample is cut to four times its length here; predictions read whole texts.
+    A language gets no further text once it has ``chars`` characters.  Texts longer than that are drawn
+    last, so that a sample only exceeds twice that size if its language has hardly any shorter text.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    drawn = Window.partitionBy("lang").orderBy(F.length("text") > chars, F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    before = Window.partitionBy("lang").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     rows = (labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-            .withColumn("text", F.substring("text", 1, 4 * SAMPLE_LETTERS))
-            .withColumn("_n", F.row_number().over(drawn)).where(F.col("_n") <= documents).orderBy("lang", "_n")
-            .select("lang", "text"))
+            .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= documents)
+            .withColumn("taken", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))).where(F.col("taken") < chars)
+            .orderBy("lang", "place").select("lang", "text"))
     samples: dict[str, list[str]] = {}
     for row in rows.toLocalIterator():
         samples.setdefault(row["lang"], []).append(row["text"])
@@ -180,6 +182,7 @@ def identify_languages(docs: DataFrame, model: PhraseModel) -> DataFrame:
 
     ``und`` with score 0 where the text is null or has no letter; ties go to the first language by
     name.  Existing columns of these names are replaced, all others kept; an empty table stays empty.
+    Texts of any length are read to their end.  A phrase ends every :data:`SEGMENT` letters, under all languages alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -199,8 +202,9 @@ def identify_languages(docs: DataFrame, model: PhraseModel) -> DataFrame:
                     held, chars = [], 0
             yield pd.DataFrame({"lang_pred": languages, "score": np.asarray(scores, float)})
 
-    return (docs.withColumn("_found", identify("text"))
-            .withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found"))
+    # the given columns travel as one, so that their names cannot clash with those made here
+    return (docs.select(F.struct(*docs.drop("lang_pred", "score")).alias("row"), identify("text").alias("found"))
+            .select("row.*", "found.*"))
 
 
 def held_out(doc_id: str, folds: int, fold: int) -> Column:

@@ -1,11 +1,12 @@
 """Language, quality and rules: held-out accuracy on the given documents, counts against a plain version, odd rows."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.llm.language import document_languages, fit_phrases, identify_languages
+from lodestar.llm.language import count_phrases, document_languages, fit_phrases, identify_languages, sample_languages
 from lodestar.llm.quality import document_quality, score_quality, train_subwords
 from lodestar.llm.quality_rules import apply_rules, document_rules, train_rules
 from lodestar.sources.tables import read_table
@@ -21,6 +22,40 @@ def test_languages(spark, data_root):
     assert [r["lang_pred"] for r in got] == ["und"] * 4 + ["en"] * 2 and all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_phrases_match_a_plain_parse():
+    rng = random.Random(6)
+    samples = {lang: ["".join(rng.choices(letters, k=400)), "Ä b, c!"] for lang, letters in (("x", "aab c"), ("y", "abccd "))}
+    texts = ["", "q", "aqqa", "A B\n\nc ä"] + ["".join(rng.choices("aabcd q", k=rng.randrange(1, 300))) for _ in range(40)]
+    model = fit_phrases(samples)
+
+    def plain(text, sample):
+        phrases, phrase = 1, ""
+        for c in re.sub(r"[\W\d_]+", " ", text.lower()):
+            if phrase + c in sample:
+                phrase += c
+            else:
+                phrases, phrase = phrases + 1, c if c in sample else ""
+        return phrases if text else 0
+
+    known = [re.sub(r"[\W\d_]+", " ", "\n".join(samples[lang]).lower()) for lang in model.languages]
+    assert count_phrases(texts, model).tolist() == [[plain(t, k) for k in known] for t in texts]
+
+
+def test_language_samples_hold_whole_texts(spark):
+    rows = [(i, f"{i} " * 50, "en") for i in range(40)] + [(99, "long " * 1000, "en"), (100, "nur lang " * 1000, "de"), (101, None, "de"), (102, "x", None)]
+    texts = {t for _, t, _ in rows}
+    got = sample_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), chars=1000)
+    assert set(got) == {"de", "en"} and got["de"] == ["nur lang " * 1000]
+    assert all(t in texts for t in got["en"]) and 1000 <= sum(map(len, got["en"])) < 2000
+
+
+def test_languages_of_a_very_long_text_and_clashing_columns(spark):
+    model = fit_phrases({"de": ["der Hund und die Katze"], "en": ["the dog and the cat"]})
+    rows = [("the cat and the dog " * 50_000, 1, 2, 3)]
+    got = identify_languages(spark.createDataFrame(rows, "text string, row long, found long, score long"), model).first()
+    assert (got["row"], got["found"], got["lang_pred"]) == (1, 2, "en") and 0 < got["score"] <= 1
+
+
 @pytest.mark.parametrize("job, good", [(document_quality, "score >= 0.5"), (document_rules, "quality >= 0.5")])
 def test_quality_follows_the_labels(spark, data_root, job, good):
     """The classifier on rows held out from it; the rules, which learn from a sample of all labels, on every row."""
