@@ -144,7 +144,8 @@ def apply_rules(docs: DataFrame, model: RuleModel) -> DataFrame:
 
     names = [column.split()[0] for column in RULES.split(", ")]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return (docs.withColumn("_found", judge("text")).withColumns({n: F.col(f"_found.{n}") for n in names}).drop("_found")
+    # the given columns travel as one, so that their names cannot clash with those made here
+    return (docs.select(F.struct(*docs.drop(*names, "base_failed", "kept")).alias("row"), judge("text").alias("found")).select("row.*", "found.*")
             .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= KEEP_FROM)))
 
 

@@ -85,3 +85,9 @@ def test_quality_of_odd_rows(spark):
     got = score_quality(spark.createDataFrame(ODD, "doc_id long, text string"), model).collect()
     assert [r["score"] for r in got][:3] == [0.0] * 3 and got[4]["score"] == got[5]["score"]
     assert score_quality(spark.createDataFrame([], "doc_id long, text string"), model).collect() == []
+
+
+def test_rules_keep_columns_of_any_name(spark):
+    model = train_rules([(b"good text here", 1), (b"bad ### text", 0)] * 8)
+    got = apply_rules(spark.createDataFrame([("a b", 1, 2, 3, 4)], "text string, row long, found long, _found long, n_words long"), model).first()
+    assert (got["row"], got["found"], got["_found"], got["n_words"]) == (1, 2, 3, 2)
