@@ -43,6 +43,8 @@ BLOCKS = 64
 COMMON = 8
 #: Sets and shingles that a task compares at once, on average.
 TILE_SETS, TILE_SHINGLES = 1024, 2_000_000
+#: Bits of the filter that keeps texts nobody asks for out of a shuffle; 64 of them make a row.
+FILTER_BITS = 1 << 25
 #: Chance that similar sets spoil more of their blocks than allowed for.
 MISS = 1e-12
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -245,6 +247,21 @@ def _links_of_tile(tile: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is among those of ``wanted``, and a few others.
+
+    The keys of ``wanted`` set bits in a table of at most ``FILTER_BITS / 64`` rows, which every task
+    gets.  The more keys there are, the more other rows pass; none that is wanted is lost.
+    """
+    def place(of: DataFrame) -> DataFrame:
+        return of.withColumn("place", F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)))
+
+    bits = (place(wanted).groupBy(F.expr("place div 64").alias("line"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")))
+    return (place(rows).withColumn("line", F.expr("place div 64")).join(F.broadcast(bits), "line")
+            .where(F.expr("getbit(bits, cast(place % 64 as int)) = 1")).select(rows.columns))
+
+
 def _links_within(clusters: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) that join all similar sets of ``clusters`` (set_id, cluster); one text of each set is read again."""
     members = clusters.join(sets.select("set_id", "n_shingles", "first"), "set_id")
@@ -253,8 +270,8 @@ def _links_within(clusters: DataFrame, sets: DataFrame, docs: DataFrame) -> Data
     wanted = materialize(members.join(large, "cluster", "left").na.fill(1, ["blocks"])
                          .withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")), "members")
     tiles = wanted.agg(F.ceil(F.sum(F.col("n_shingles") * F.col("blocks")) / TILE_SHINGLES)).first()[0] or 1
-    texts = (docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text")).alias("first"), "text")
-             .join(wanted, "first").dropDuplicates(["set_id"]))
+    texts = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text")).alias("first"), "text")
+    texts = _likely_among(texts, wanted, "first").join(wanted, "first").dropDuplicates(["set_id"])
     placed = (texts.select("cluster", "set_id", "own", "text", F.inline(block_pairs(F.col("own"), F.col("blocks"))))
               .withColumn("tile", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(max(tiles, 1)))))
     return placed.groupBy("tile").applyInArrow(_links_of_tile, "a long, b long")

@@ -74,3 +74,14 @@ def test_repeated_ids_other_columns_and_no_rows(spark):
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, key string, up int")).collect()
     assert sorted(map(str, map(tuple, got))) == ["(1, 2, 1)", "(1, 2, 1)", "(2, 2, 1)", "(None, 1, None)", "(None, 2, 1)"]
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_filter_keeps_every_wanted_row(spark, monkeypatch):
+    """However few bits the filter has, it only lets more rows pass."""
+    rows = spark.range(2000).selectExpr("if(id = 7, null, id) as id", "id as row")
+    wanted = rows.where("row % 10 = 7").select("id")
+    for bits, most in ((1 << 25, 210), (64, 2000)):
+        monkeypatch.setattr(shingle_join, "FILTER_BITS", bits)
+        kept = shingle_join._likely_among(rows.select("id"), wanted, "id").collect()
+        assert {r["id"] for r in wanted.collect()} <= {r["id"] for r in kept}
+        assert 200 <= len(kept) <= most
