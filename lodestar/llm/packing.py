@@ -32,9 +32,9 @@ STEP_TOKENS = 16 * 4096
 #: Tokens that a task gathers before it packs them; bounds its memory together with the longest document.
 BUFFER_TOKENS = 1 << 20
 #: Word pieces kept by a tokenising task before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 #: Characters tokenised in one go.
-TOKENISED_CHARS = 4_000_000
+TOKENISED_CHARS = 2_000_000
 END_OF_DOCUMENT = 2
 
 Piece = tuple[int, int, int]  # length, document (by position in the buffer), start
@@ -233,6 +233,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIE
                 tokens += n
                 if tokens >= BUFFER_TOKENS:
                     yield from packed(last=False)
+            pa.default_memory_pool().release_unused()  # or the worker keeps it through later stages
         yield from packed(last=True)
 
     packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +87,7 @@ def score_quality(docs: DataFrame, model: SubwordModel, score: str = "score") ->
                 logits = np.clip(words.means(split), -500, 500)
                 scores.append(np.where(list(map(bool, split)), 1 / (1 + np.exp(-logits)), EMPTY_SCORE))
             yield pd.Series(np.concatenate(scores) if scores else [], dtype=float)
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(score, chance("text"))
 
