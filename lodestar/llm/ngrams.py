@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words remembered by a scoring task before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 #: Bytes of words whose features are worked out at once; one byte needs about 100 bytes of memory for it.
 PORTION_BYTES = 200_000
 
@@ -85,7 +85,7 @@ class WordScores:
         return np.fromiter((sum(map(look, words)) / len(words) if words else 0.0 for words in texts), float, len(texts))
 
 
-def in_portions(texts: Iterable[str | None], chars: int = 4_000_000) -> Iterator[list[bytes]]:
+def in_portions(texts: Iterable[str | None], chars: int = 500_000) -> Iterator[list[bytes]]:
     """UTF-8 texts (null: empty) in lists of about so many characters, which bounds what is held at once."""
     held, size = [], 0
     for text in texts:

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,17 +76,17 @@ def score_quality(docs: DataFrame, model: SubwordModel, score: str = "score") ->
     """
     margin = docs.sparkSession.sparkContext.broadcast(model.vectors @ (model.output[:, 1] - model.output[:, 0]))
 
-    @F.pandas_udf("double")
-    def chance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = WordScores(margin.value, SHORTEST, LONGEST)
         for texts in batches:
             scores = []
-            for portion in in_portions(texts):
+            for portion in in_portions(text.as_py() for text in texts):
                 split = list(map(text_words, portion))
                 logits = np.clip(words.means(split), -500, 500)
                 scores.append(np.where(list(map(bool, split)), 1 / (1 + np.exp(-logits)), EMPTY_SCORE))
-            yield pd.Series(np.concatenate(scores) if scores else [], dtype=float)
-            pa.default_memory_pool().release_unused()
+            yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
+            pa.default_memory_pool().release_unused()  # or the worker keeps it through later stages
 
     return docs.withColumn(score, chance("text"))
 
