@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of a text that are cut into runs at once.
@@ -28,3 +28,9 @@ def block_pairs(own: Column, blocks: Column) -> Column:
     """
     every = F.sequence(F.lit(0).cast("long"), blocks - 1)
     return F.transform(every, lambda other: F.struct(F.least(other, own).alias("low"), F.greatest(other, own).alias("high")))
+
+
+def out_of_the_way(docs: DataFrame, *names: str) -> dict[str, str]:
+    """New names for the columns of ``docs`` that are called like one of ``names``, which an operator needs itself."""
+    longest = max(map(len, docs.columns), default=0)
+    return {column: column + "_" * longest for column in docs.columns if column.lower() in names}

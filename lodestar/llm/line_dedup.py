@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.llm.common import out_of_the_way
 from lodestar.session import materialize
 from lodestar.sources.tables import read_table
 
@@ -186,13 +187,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
         for texts, keeps in batches:
             yield pd.DataFrame([(None, 0) if k is None else _kept(t, k) for t, k in zip(texts, keeps)], columns=["text", "n"])
 
+    moved = out_of_the_way(docs, "_doc", "_hash", "_keep", "_cut")
+    docs = docs.withColumnsRenamed(moved)
     bitmaps = keep_bitmaps(docs, min_chars, min_documents).withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash", "keep": "_keep"})
     same = (F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
     return (docs.join(bitmaps, same, "left")
             .withColumn("_cut", cut(F.when(F.col("_keep").isNotNull(), F.col("text")), "_keep"))
             .withColumns({"text": F.when(F.col("_keep").isNull(), F.col("text")).otherwise(F.col("_cut.text")),
                           "n_dropped": F.col("_cut.n")})
-            .drop("_doc", "_hash", "_keep", "_cut"))
+            .drop("_doc", "_hash", "_keep", "_cut").withColumnsRenamed({new: old for old, new in moved.items()}))
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.llm.common import out_of_the_way
 from lodestar.session import materialize
 from lodestar.sources.tables import read_table
 
@@ -109,6 +110,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     drawn together.  A null source is a source of its own, a null text has no words.  Existing columns of the four names
     are replaced, all others kept; an empty table stays empty.  ``docs`` is read twice.
     """
+    moved = out_of_the_way(docs, "_source", "_size", "_rank", "_whole", "_fills")
+    docs = docs.withColumnsRenamed(moved)
     ranked = materialize(_with_rank(docs, seed).select("source", "_source", "_size", "_rank"), "ranks")
     sources = ranked.groupBy("_source").agg(F.first("source").alias("source"), F.sum("_size").alias("source_size"))
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
@@ -123,7 +126,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     plan = plan.select("_source", "source_size", "target", F.col("whole").alias("_whole"), F.col("fills").alias("_fills"))
     return (_with_rank(docs.drop(*extra), seed).join(plan, "_source")
             .withColumns({"size": F.col("_size"), "copies": (F.col("_whole") + _taken("_fills").cast("int")).cast("int")})
-            .select(*(c for c in docs.columns if c not in extra), *extra))
+            .select(*(c for c in docs.columns if c not in extra), *extra)
+            .withColumnsRenamed({new: old for old, new in moved.items()}))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.llm.common import out_of_the_way
 from lodestar.session import materialize
 from lodestar.sources.tables import read_table
 
@@ -126,7 +127,8 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     Null and empty texts have no spans.  Repeated rows and ids are treated row by row.  An existing
     column ``spans`` is replaced, all others kept; an empty table stays empty.  Reads ``docs`` four times.
     """
-    docs = docs.drop("spans")
+    moved = out_of_the_way(docs, "_doc", "_hash", "_terms", "_personal")
+    docs = docs.drop("spans").withColumnsRenamed(moved)
     text = F.coalesce("text", F.lit(""))
     terms = materialize(revealing_terms(docs.select(text.alias("text")).withColumn("personal", personal_spans())), "revealing-terms")
     # both small as a rule; Spark broadcasts them by their size on disk and shuffles them otherwise
@@ -140,7 +142,7 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     return (docs.withColumn("_personal", F.when(F.col("text").isNull(), _some(F.lit(None))).otherwise(personal_spans()))
             .join(held, same, "left")
             .withColumn("spans", F.when(F.col("_terms").isNull(), personal).otherwise(F.array_sort(F.concat(personal, outside))))
-            .drop("_doc", "_hash", "_terms", "_personal"))
+            .drop("_doc", "_hash", "_terms", "_personal").withColumnsRenamed({new: old for old, new in moved.items()}))
 
 
 def _some(spans: Column) -> Column:

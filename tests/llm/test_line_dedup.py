@@ -80,3 +80,12 @@ def test_digest_of_kept_text(spark):
     from pyspark.sql import functions as F
     kept = drop_repeated_lines(spark.createDataFrame([(1, "é\n")], SCHEMA)).select(F.sha2("text", 256)).first()[0]
     assert kept == hashlib.sha256("é\n".encode()).hexdigest()
+
+
+def test_columns_of_any_name_stay(spark):
+    line = "a line that three documents share"
+    rows = [(i, line, i, "h", "k", "c") for i in (1, 2, 3)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", _doc long, _hash string, _keep string, _cut string")
+    got = drop_repeated_lines(docs)
+    assert got.columns == [*docs.columns, "n_dropped"]
+    assert sorted(map(tuple, got.collect())) == [(i, line if i == 3 else "", i, "h", "k", "c", int(i < 3)) for i in (1, 2, 3)]

@@ -37,3 +37,9 @@ def test_targets_are_met(spark):
 def test_no_rows_and_no_words(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
     assert mix_sources(spark.createDataFrame([(1, None, "a")], SCHEMA)).first()["size"] == 0
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x", -5, "r"), (2, "d e", None, -6, "s")], "doc_id long, text string, source string, _size int, _rank string")
+    got = {r["doc_id"]: (r["size"], r["_size"], r["_rank"]) for r in mix_sources(docs).collect()}
+    assert got == {1: (3, -5, "r"), 2: (2, -6, "s")}

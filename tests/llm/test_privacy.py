@@ -58,3 +58,13 @@ def test_entity_mentioned_once(spark):
 
 def test_no_rows(spark):
     assert find_disclosures(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_disclosures_keep_columns_of_any_name(spark):
+    """The address is made up for the test."""
+    rows = [(1, "write to ann@example.org", 5, "h", "t", "p")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _doc long, _hash string, _terms string, _personal string")
+    got = find_disclosures(docs)
+    assert got.columns == [*docs.columns, "spans"]
+    row = got.first()
+    assert tuple(row)[:6] == rows[0] and "ann@example.org" in [s["match"] for s in row["spans"]]
