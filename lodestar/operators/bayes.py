@@ -8,7 +8,7 @@ A document's score for a class is the sum, over its *distinct* words, of
 class prior.  Scores are compared rounded to 6 decimals and ties go to the
 smallest label, so the result does not depend on partitioning.
 
-Everything is a join or an aggregation keyed by word, class or document: the
+Everything is a join or an aggregation keyed by word, class or part of the documents: the
 vocabulary is never collected, and a document is never paired with every
 class unless the caller asks for all scores.
 """
@@ -18,8 +18,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from lodestar.functions.text import line_tokens
 from lodestar.session import count_at_most
@@ -31,6 +35,8 @@ LN_UNSEEN = math.log(UNSEEN_P)
 DEFAULT_LABEL = "default"
 # Class labels are broadcast to every task; a model with more classes is refused.
 MAX_CLASSES = 100_000
+# Texts, and pairs of a text and a class, that a task scores at a time.
+TEXTS_AT_ONCE, SCORES_AT_ONCE = 4096, 1 << 22
 
 
 @dataclass
@@ -93,23 +99,58 @@ def _class_ranks(model: TextModel) -> tuple[DataFrame, int]:
     return ranks, n
 
 
-def _word_scores(units: DataFrame, model: TextModel, ranks: DataFrame | None = None) -> DataFrame:
-    """Per (unit, class) sums of ``ln p`` over the unit's distinct words the class has seen.
+def _scores_of_part(texts: pa.Table, terms: pa.Table, n_classes: int, best_only: bool) -> pa.Table:
+    """(unit, nw, ranks, scores) of the texts of one part (unit, w), given the classes of the words in it (word, ranks, lnps).
 
-    Words join the model with an outer join, so every unit keeps at least one
-    row (with a null class when none of its words, or no word at all, is
-    known) and later steps need no second pass over the units to find it.
+    Listed are the classes that have seen one of the text's words or, with ``best_only``, those among them and the first
+    other class whose score is next to the highest; the caller rounds the scores and decides.
     """
-    w = units.select("unit", F.array_distinct("tokens").alias("w")).withColumn("nw", F.size("w"))
-    pairs = w.select("unit", "nw", F.explode_outer("w").alias("word"))
-    terms = model.terms.select("label", "word", F.log("p").alias("lnp"))
-    keys = ["unit", "nw", "label"]
-    if ranks is not None:
-        terms = terms.join(F.broadcast(ranks), "label")
-        keys.append("rank")
-    return (pairs.join(terms, "word", "left").groupBy(*keys)
-            .agg(F.sum("lnp").alias("s"), F.count(F.lit(1)).alias("m"))
-            .withColumn("score", F.col("s") + _unseen_sum(F.col("nw") - F.col("m"))))
+    words, class_lists = texts["w"].combine_chunks(), terms["ranks"].combine_chunks()
+    n_words = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+    known = pc.fill_null(pc.index_in(words.flatten(), value_set=terms["word"].combine_chunks()), -1).to_numpy(zero_copy_only=False)
+    ranks, lnps = class_lists.flatten().to_numpy(), terms["lnps"].combine_chunks().flatten().to_numpy()
+    n_ranks = pc.list_value_length(class_lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    first_rank, first_word = np.cumsum(n_ranks) - n_ranks, np.concatenate([[0], np.cumsum(n_words, dtype=np.int64)])
+    found = []
+    step = max(1, min(TEXTS_AT_ONCE, SCORES_AT_ONCE // n_classes))
+    for start in range(0, len(words), step):
+        nw = n_words[start:start + step]
+        word, text = known[first_word[start]:first_word[start + len(nw)]], np.repeat(np.arange(len(nw)), nw)
+        word, text = word[word >= 0], text[word >= 0]
+        n = n_ranks[word]
+        entry = np.repeat(first_rank[word] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        cell = np.repeat(text, n) * n_classes + ranks[entry] - 1
+        shape = len(nw), n_classes
+        seen = np.bincount(cell, minlength=len(nw) * n_classes).reshape(shape)
+        score = np.bincount(cell, lnps[entry], minlength=len(nw) * n_classes).reshape(shape) + (nw[:, None] - seen) * LN_UNSEEN
+        listed = seen > 0
+        if best_only:
+            listed[np.arange(len(nw)), np.argmin(listed, axis=1)] = True
+            listed &= score >= score.max(axis=1, keepdims=True) - 2e-6
+        found.append((listed.sum(axis=1), np.nonzero(listed)[1] + 1, score[listed]))
+    sizes, ranks, scores = (np.concatenate(x) for x in zip(*found))
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+    return pa.table({"unit": texts["unit"], "nw": n_words.astype(np.int32), "ranks": pa.ListArray.from_arrays(ends, ranks.astype(np.int32)),
+                     "scores": pa.ListArray.from_arrays(ends, scores)})
+
+
+def _word_scores(units: DataFrame, model: TextModel, ranks: DataFrame, n_classes: int, best_only: bool = False) -> DataFrame:
+    """(unit, nw, ranks, scores): each unit's number of distinct words and its score for the classes that matter.
+
+    Texts are dealt into as many parts as a shuffle has partitions.  A part gets the model's rows for the words that
+    occur in it, each once, and is scored in one task.  So neither a word's every occurrence nor its classes
+    for each of them are shuffled, and no task needs the whole vocabulary.
+    """
+    parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = (units.select(F.pmod(F.xxhash64("unit"), F.lit(parts)).alias("part"), "unit", F.array_distinct("tokens").alias("w"))
+             .repartition(parts, "part"))
+    terms = (model.terms.join(F.broadcast(ranks), "label").groupBy("word")
+             .agg(F.collect_list(F.struct("rank", F.log("p").alias("lnp"))).alias("c")).select("word", F.col("c.rank").alias("ranks"), F.col("c.lnp").alias("lnps")))
+    needed = texts.select(F.col("part").alias("for_part"), F.explode("w").alias("word")).distinct().join(terms, "word")
+    schema = (StructType([texts.schema["unit"]]).add("nw", "integer").add("ranks", ArrayType(IntegerType()))
+              .add("scores", ArrayType(DoubleType())))
+    return (texts.groupBy("part").cogroup(needed.groupBy("for_part"))
+            .applyInArrow(lambda t, m: _scores_of_part(t, m, n_classes, best_only), schema))
 
 
 def score_units(units: DataFrame, model: TextModel) -> DataFrame:
@@ -117,22 +158,18 @@ def score_units(units: DataFrame, model: TextModel) -> DataFrame:
 
     ``units`` has ``unit`` and ``tokens``.  The output is units x classes by
     definition; classes come from the (size-checked) class list.  Each unit's
-    seen-class scores are gathered into a map of at most one entry per class
-    and expanded over the class list, with no join back to the units.
+    seen-class scores come as a map of at most one entry per class
+    and are expanded over the class list, with no join back to the units.
     """
-    n = count_at_most(model.classes, MAX_CLASSES)
-    if n > MAX_CLASSES:
-        raise ValueError(f"the model has more than {MAX_CLASSES} classes")
-    labels = [r["label"] for r in model.classes.select("label").orderBy("label").collect()]
-    scored = _word_scores(units, model)
-    if not labels:
-        return scored.select("unit", F.lit(None).cast("string").alias("label"),
-                             F.lit(None).cast("double").alias("log_score")).limit(0)
-    seen = F.when(F.col("label").isNotNull(), F.struct("label", "score"))
-    per_unit = scored.groupBy("unit", "nw").agg(F.map_from_entries(F.collect_list(seen)).alias("scores"))
-    every = per_unit.select("unit", "nw", "scores", F.explode(F.array(*[F.lit(x) for x in labels])).alias("label"))
+    ranks, n = _class_ranks(model)
+    if n == 0:
+        return units.select("unit", F.lit(None).cast("string").alias("label"),
+                            F.lit(None).cast("double").alias("log_score")).limit(0)
+    labels = [r["label"] for r in ranks.orderBy("rank").collect()]
+    per_unit = _word_scores(units, model, ranks, n).select("unit", "nw", F.map_from_arrays("ranks", "scores").alias("scores"))
+    every = per_unit.select("unit", "nw", "scores", F.posexplode(F.array(*[F.lit(x) for x in labels])).alias("at", "label"))
     return every.select("unit", "label",
-                        F.coalesce(F.col("scores")[F.col("label")], _unseen_sum(F.col("nw")))
+                        F.coalesce(F.col("scores")[F.col("at") + 1], _unseen_sum(F.col("nw")))
                         .alias("log_score"))
 
 
@@ -141,27 +178,14 @@ def classify_units(units: DataFrame, model: TextModel) -> DataFrame:
 
     The best class is either the best one that has seen some of the unit's words
     or, scoring ``nw * ln 1e-4``, the smallest class that has seen none of them.
-    The latter is found from the sorted ranks of the matched classes (at most
-    one per class, so bounded by the class count).
     """
     ranks, n_classes = _class_ranks(model)
     if n_classes == 0:
         return units.select("unit", F.lit(DEFAULT_LABEL).alias("prediction"))
-    matched = _word_scores(units, model, ranks)
-    seen = F.when(F.col("label").isNotNull(),
-                  F.struct((-F.round("score", 6)).alias("neg"), F.col("label").alias("label")))
-    per_unit = matched.groupBy("unit", "nw").agg(F.min(seen).alias("best"),
-                                                 F.array_sort(F.collect_list("rank")).alias("ranks"))
-    first_gap = F.array_min(F.filter(F.sequence(F.lit(1), F.size("ranks")),
-                                     lambda i: F.element_at("ranks", i) != i))
-    missing = F.when(F.size("ranks") == 0, F.lit(1)).otherwise(F.coalesce(first_gap, F.size("ranks") + 1))
-    out = (per_unit.withColumn("miss_rank", missing)
-           .join(F.broadcast(ranks.select(F.col("label").alias("miss_label"), F.col("rank").alias("miss_rank"))),
-                 "miss_rank", "left"))
-    unmatched = F.when(F.col("miss_label").isNotNull(),
-                       F.struct((-F.round(_unseen_sum(F.col("nw")), 6)).alias("neg"),
-                                F.col("miss_label").alias("label")))
-    return out.select("unit", F.least(F.col("best"), unmatched)["label"].alias("prediction"))
+    near_best = F.zip_with("ranks", "scores", lambda r, s: F.struct((-F.round(s, 6)).alias("neg"), r.alias("rank")))
+    return (_word_scores(units, model, ranks, n_classes, best_only=True)
+            .select("unit", F.array_min(near_best)["rank"].alias("rank"))
+            .join(F.broadcast(ranks.withColumnRenamed("label", "prediction")), "rank").select("unit", "prediction"))
 
 
 def text_units(df: DataFrame, text_col: str = "line", id_col: str | None = None) -> tuple[DataFrame, Column]:

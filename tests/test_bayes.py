@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import line_tokens
-from lodestar.operators.bayes import classify_lines, model_rows, score_units, train
+from lodestar.operators.bayes import classify_lines, classify_units, model_rows, score_units, train
 from lodestar.plans.textmodel import retrain_gate
 from lodestar.sources.landing import parse_labeled_lines
 from lodestar.sources.model_store import load_model, save_model, update_model
@@ -159,3 +159,23 @@ def test_model_is_read_from_one_version(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(versioned, "latest_version", find_then_switch)
     during, after = load_model(spark, f"{tmp_dir}/served"), load_model(spark, f"{tmp_dir}/served")
     assert [(m.classes.first().label, m.terms.first().label) for m in (during, after)] == [("a", "a"), ("b", "b")]
+
+
+def shuffled_rows(plan):
+    """Rows written to shuffles by a plan that has run."""
+    name = plan.nodeName()
+    inner = plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan() if name.endswith("QueryStage") else None
+    if inner is not None:
+        return shuffled_rows(inner)
+    own = plan.metrics().get("shuffleRecordsWritten")
+    below = plan.children()
+    return (own.get().value() if own.isDefined() else 0) + sum(shuffled_rows(below.apply(i)) for i in range(below.size()))
+
+
+def test_words_that_all_classes_know_are_not_shuffled_for_every_text(spark):
+    words = [f"w{i:02}" for i in range(20)]
+    model = train(spark.createDataFrame([(f"class{c:02}", words + [f"only{c:02}"]) for c in range(20)], "label string, words array<string>"))
+    texts = [(n, [words[(n + i) % 20] for i in range(10)] + [f"only{n % 20:02}"]) for n in range(2000)]
+    found = classify_units(spark.createDataFrame(texts, "unit long, tokens array<string>"), model)
+    assert {r.unit: r.prediction for r in found.collect()} == {n: f"class{n % 20:02}" for n in range(2000)}
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 5 * len(texts)
