@@ -5,8 +5,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from lodestar.operators.graph import (connected_components, link_adjacency, link_rank, link_rank_round,
-                                      link_rank_until_stable, normalized_pagerank, partition_links, rank_weights)
+from lodestar.operators.graph import (_rounds_at_once, connected_components, link_adjacency, link_rank,
+                                      link_rank_round, link_rank_until_stable, normalized_pagerank, partition_links,
+                                      rank_weights)
 from lodestar.plans.graphs import run_pagerank
 from lodestar.sources import versioned
 
@@ -160,3 +161,34 @@ def test_link_rank_job_resumes_only_an_unfinished_run(spark, tmp_dir):
     again, _ = run_pagerank(spark, path, 4, f"{tmp_dir}/ranks-again", after_round=rounds.append)
     assert rounds == [3, 4, 1, 2, 3, 4]
     assert {r.page: round(r.rank, 9) for r in resumed.collect()} == {r.page: round(r.rank, 9) for r in again.collect()}
+
+
+def shuffles(spark, make):
+    """The exchanges in the plan of a table when nothing is small enough to be broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return make()._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("max_rounds", [200, 13])
+def test_until_stable_stops_after_the_first_stable_round(spark, max_rounds):
+    pairs = [("a", "b"), ("b", "a"), ("a", "c"), ("c", "d"), ("new", "a"), ("e", "e")]
+    out = {p: [b for a, b in pairs if a == p] for p, _ in pairs}
+    ranks, rounds, stable = dict.fromkeys(out, 1.0), 0, False
+    while rounds < max_rounds and not stable:
+        got = {b: 0.15 + 0.85 * sum(ranks[a] / len(out[a]) for a, to in pairs if to == b and a in ranks)
+               for b in {b for a, b in pairs if a in ranks}}
+        stable = got.keys() == ranks.keys() and all(abs(got[p] - ranks[p]) <= 1e-6 for p in got)
+        ranks, rounds = got, rounds + 1
+    found, n, converged = link_rank_until_stable(link_adjacency(edges(spark, pairs, "string")), max_rounds=max_rounds)
+    assert (n, converged) == (rounds, stable)
+    assert {r.page: r["rank"] for r in found.collect()} == pytest.approx(ranks)
+
+
+def test_rounds_of_one_job_shuffle_once_each(spark):
+    links = partition_links(spark.range(50).select(F.col("id").alias("src"), (F.col("id") * 7 % 50).alias("dst"), F.lit(1).cast("bigint").alias("out_degree")))
+    begin = spark.range(50).select(F.col("id").alias("page"), F.lit(1.0).alias("rank"), F.lit(0).alias("moved"))
+    assert shuffles(spark, lambda: _rounds_at_once(links, begin, 5, 1e-6)) == 5 + 1  # and the first ranks
