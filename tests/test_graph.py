@@ -5,10 +5,11 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from lodestar.operators.graph import (_rounds_at_once, connected_components, link_adjacency, link_rank,
+from lodestar.operators.graph import (_less_inflow, _rounds_at_once, connected_components, link_adjacency, link_rank,
                                       link_rank_round, link_rank_until_stable, normalized_pagerank, partition_links,
                                       rank_weights)
 from lodestar.plans.graphs import run_pagerank
+from lodestar.session import WorkTable
 from lodestar.sources import versioned
 
 
@@ -192,3 +193,9 @@ def test_rounds_of_one_job_shuffle_once_each(spark):
     links = partition_links(spark.range(50).select(F.col("id").alias("src"), (F.col("id") * 7 % 50).alias("dst"), F.lit(1).cast("bigint").alias("out_degree")))
     begin = spark.range(50).select(F.col("id").alias("page"), F.lit(1.0).alias("rank"), F.lit(0).alias("moved"))
     assert shuffles(spark, lambda: _rounds_at_once(links, begin, 5, 1e-6)) == 5 + 1  # and the first ranks
+
+
+def test_a_pass_over_the_links_shuffles_only_what_pages_receive(spark):
+    links = partition_links(spark.range(50).select(F.col("id").alias("src"), (F.col("id") * 7 % 50).alias("dst"), F.lit(1).alias("out_degree")))
+    state = WorkTable(spark.range(50).select(F.col("id").alias("page"), F.lit(1.0).alias("weight")), "weights", "page")
+    assert shuffles(spark, lambda: _less_inflow(state.rows, links, "weight", "v")) == 1
