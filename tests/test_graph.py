@@ -199,3 +199,16 @@ def test_a_pass_over_the_links_shuffles_only_what_pages_receive(spark):
     links = partition_links(spark.range(50).select(F.col("id").alias("src"), (F.col("id") * 7 % 50).alias("dst"), F.lit(1).alias("out_degree")))
     state = WorkTable(spark.range(50).select(F.col("id").alias("page"), F.lit(1.0).alias("weight")), "weights", "page")
     assert shuffles(spark, lambda: _less_inflow(state.rows, links, "weight", "v")) == 1
+
+
+def test_components_read_their_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        read.add(1)
+        return x
+
+    counted = F.udf(count, "bigint").asNondeterministic()  # so that a filter does not call it again
+    e = edges(spark, [(1, 2), (2, 3), (4, 5), (9, 9), (2, 2)]).select(counted("src").alias("src"), "dst")
+    assert labels(connected_components(e)) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 9: 9}
+    assert read.value == 5
