@@ -32,9 +32,9 @@ STEP_TOKENS = 16 * 4096
 #: Tokens that a task gathers before it packs them; bounds its memory together with the longest document.
 BUFFER_TOKENS = 1 << 20
 #: Word pieces kept by a tokenising task before it starts afresh.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 #: Characters tokenised in one go.
-TOKENISED_CHARS = 2_000_000
+TOKENISED_CHARS = 1_000_000
 END_OF_DOCUMENT = 2
 
 Piece = tuple[int, int, int]  # length, document (by position in the buffer), start
@@ -104,7 +104,11 @@ class WordTokens:
 
 @lru_cache(maxsize=1)
 def word_tokens(path: str) -> WordTokens:
-    """The tokenizer of this worker process, which keeps its words from task to task."""
+    """The tokenizer of this worker process, which keeps its words from task to task.
+
+    It runs in one thread: other tasks use the other cores, and every thread would keep memory of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokens(path)
 
 

@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
@@ -34,3 +36,11 @@ def test_every_token_is_in_one_full_window(spark):
 def test_nothing_to_pack(spark):
     assert pack_pieces([]) == ([], [])
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_tokenising_starts_no_threads():
+    """A task has one core; the threads of a tokenizer would each keep memory."""
+    code = ("import os, sys, pyarrow as pa\nfrom lodestar.llm.packing import word_tokens\nbefore = len(os.listdir('/proc/self/task'))\n"
+            "word_tokens(sys.argv[1]).ids(pa.array([f'word{i} {i}' for i in range(5000)]))\nprint(len(os.listdir('/proc/self/task')) - before)")
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code, PATH], env=env, capture_output=True, text=True, check=True).stdout.strip() == "0"
